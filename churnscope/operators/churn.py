@@ -44,20 +44,30 @@ def _activity_cells(
     )
 
 
+def distinct_count(col: str, sketch_lg_k: int | None = None) -> Column:
+    """Exact distinct count, or an HLL sketch estimate when ``sketch_lg_k`` is given.
+
+    The sketch (Apache DataSketches HLL with ``2**sketch_lg_k`` buckets, relative
+    standard error about ``0.83 / sqrt(2**lg_k)``) is built per task and merged.
+    A task that sees few keys ships a short list of hashes rather than a full
+    register array, so partial results stay small however many tasks there are.
+    """
+    if sketch_lg_k is None:
+        return F.countDistinct(col)
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, sketch_lg_k))
+
+
 def monthly_counts(
     clean: DataFrame,
     win: mo.MonthWindow,
     key: str = "account_id",
     include_paused: bool = False,
-    approx_rsd: float | None = None,
+    sketch_lg_k: int | None = None,
 ) -> DataFrame:
     """``(kind, m, n)``: distinct ``key`` values live at month start (A) or churned (C), plus the marker E."""
     cells = _activity_cells(clean, win, key, include_paused)
-    if approx_rsd is None:
-        counted = F.countDistinct("k")
-    else:
-        counted = F.approx_count_distinct("k", rsd=approx_rsd)
-    return cells.groupBy("kind", "m").agg(counted.cast("bigint").alias("n"))
+    counted = distinct_count("k", sketch_lg_k)
+    return cells.groupBy("kind", "m").agg(F.coalesce(counted, F.lit(0)).cast("bigint").alias("n"))
 
 
 def _count_of(cells: Column, kind: str) -> Column:
@@ -111,7 +121,9 @@ def monthly_churn_rolling(
     as_of=mo.DEFAULT_AS_OF,
     months: int = 12,
     window_months: int = 3,
-    **kwargs,
+    *,
+    key: str = "account_id",
+    include_paused: bool = False,
 ) -> DataFrame:
     """Monthly churn plus the trailing mean of the unrounded rate over ``window_months``.
 
@@ -120,9 +132,7 @@ def monthly_churn_rolling(
     arithmetic, rounded half away from zero.
     """
     win = mo.window(as_of, months)
-    grid = month_grid(
-        monthly_counts(clean, win, kwargs.get("key", "account_id"), kwargs.get("include_paused", False)), win
-    )
+    grid = month_grid(monthly_counts(clean, win, key, include_paused), win)
     w = Window.orderBy("_m")
     terms = [(F.col("churned"), F.col("active"))]
     for back in range(1, window_months):
@@ -136,19 +146,23 @@ def monthly_churn_rolling(
     ).orderBy("cohort_month")
 
 
+APPROX_LG_K = 16
+
+
 def approx_monthly_churn(
     clean: DataFrame,
     as_of=mo.DEFAULT_AS_OF,
     months: int = 12,
-    rsd: float = 0.004,
+    lg_k: int = APPROX_LG_K,
 ) -> DataFrame:
-    """Monthly churn with HyperLogLog++ distinct counts: no distinct shuffle of accounts.
+    """Monthly churn with sketched distinct counts: no distinct shuffle of accounts.
 
-    Each count is combined map-side as a sketch; ``rsd`` 0.004 keeps the relative
-    error of each month far inside 2%. Small counts are exact (sparse sketches).
+    Each month's accounts are summarised in an HLL sketch built map-side;
+    ``lg_k`` 16 gives a relative standard error near 0.33%, keeping every month
+    well inside 2%. Small counts come out exact.
     """
     win = mo.window(as_of, months)
-    grid = month_grid(monthly_counts(clean, win, approx_rsd=rsd), win)
+    grid = month_grid(monthly_counts(clean, win, sketch_lg_k=lg_k), win)
     active = F.col("active").cast("double")
     churned = F.col("churned").cast("double")
     return grid.select(
@@ -163,7 +177,7 @@ def _segment_churn(
     with_plan: DataFrame,
     win: mo.MonthWindow,
     segment: list[str],
-    approx_rsd: float | None = None,
+    sketch_lg_k: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Opening accounts and churn per ``(month, segment)``.
 
@@ -183,9 +197,8 @@ def _segment_churn(
         .select("subscription_id", "account_id", "plan_id", "ended_at", churn_m.alias("_m"), *segment, "price_usd")
         .distinct()
     )
-    counted = F.countDistinct("account_id") if approx_rsd is None else F.approx_count_distinct("account_id", rsd=approx_rsd)
     churn = events.groupBy("_m", *segment).agg(
-        counted.cast("bigint").alias("churned"),
+        F.coalesce(distinct_count("account_id", sketch_lg_k), F.lit(0)).cast("bigint").alias("churned"),
         F.sum("price_usd").alias("churned_mrr"),
     )
     return opening, churn
@@ -272,16 +285,16 @@ def approx_churn_by_plan(
     with_plan: DataFrame,
     as_of=mo.DEFAULT_AS_OF,
     months: int = 6,
-    rsd: float = 0.004,
+    lg_k: int = APPROX_LG_K,
 ) -> DataFrame:
-    """By-plan churn with a HyperLogLog++ estimate of churned accounts.
+    """By-plan churn with a sketched estimate of churned accounts.
 
     The opening count comes from the per-account plan snapshot, which is
     already one row per account, so it is exact at no extra cost.
     """
     win = mo.window(as_of, months)
     seg = ["plan_name", "billing_cycle"]
-    opening, churn = _segment_churn(with_plan, win, seg, approx_rsd=rsd)
+    opening, churn = _segment_churn(with_plan, win, seg, sketch_lg_k=lg_k)
     active = F.col("active_start").cast("double")
     churned = F.col("churned").cast("double")
     return _join_segments(opening, churn, seg).select(
