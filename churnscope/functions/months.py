@@ -104,6 +104,26 @@ class MonthWindow:
         """Epoch micros of the first instant after the window."""
         return _month_start_micros(self.last + 1)
 
+    def may_be_live(self) -> Column:
+        """Pushable pre-filter: rows that can be live at some window month start.
+
+        ``started_at`` before the last month start, and no end before the first
+        one. Exact, not only a hint, so it can precede any live-month test.
+        """
+        last_start = F.timestamp_micros(F.lit(_month_start_micros(self.last)))
+        first_start = F.timestamp_micros(F.lit(self.start_micros()))
+        return (F.col("started_at") < last_start) & (F.col("ended_at").isNull() | (F.col("ended_at") >= first_start))
+
+    def contains(self, ts: Column) -> Column:
+        """``ts`` lies in ``[window start, window end)``.
+
+        Compared against timestamp literals, so Parquet can prune row groups and
+        Catalyst can carry the range across equality joins.
+        """
+        start = F.timestamp_micros(F.lit(self.start_micros()))
+        end = F.timestamp_micros(F.lit(self.end_micros()))
+        return (ts >= start) & (ts < end)
+
 
 def window(as_of: str | dt.datetime | None, months: int) -> MonthWindow:
     if months < 1:

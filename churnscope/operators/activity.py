@@ -51,7 +51,8 @@ def active_at_month_start(
     win = mo.window(as_of, months)
     first, last, ok = live_month_range(win, include_paused)
     return (
-        clean.filter(ok)
+        clean.filter(win.may_be_live())
+        .filter(ok)
         .select(F.explode(F.sequence(first, last)).alias("_m"), "subscription_id", "account_id", "plan_id", "status")
         .select(mo.month_start(F.col("_m")).alias("month_start"), "subscription_id", "account_id", "plan_id", "status")
     )
@@ -78,7 +79,8 @@ def plan_snapshot(with_plan: DataFrame, win: mo.MonthWindow) -> DataFrame:
     """
     first, last, ok = live_month_range(win)
     return (
-        with_plan.filter(ok)
+        with_plan.filter(win.may_be_live())
+        .filter(ok)
         .select(
             F.explode(F.sequence(first, last)).alias("_m"),
             "account_id",

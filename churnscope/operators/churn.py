@@ -28,20 +28,29 @@ def _activity_cells(
     key: str,
     include_paused: bool,
 ) -> DataFrame:
+    """``(kind, m, k)`` cells: live months (A), the churn month (C), and one empty-input marker (E).
+
+    Two branches over the same lazy input. The live branch needs no plan-change
+    flag, so its join is pruned away; the churn branch filters to cancellations
+    ending inside the window first, so Catalyst pushes that filter below the
+    plan-change join into the scan and infers the matching range of start times
+    on the lookup side -- only the window's cancellations are ever probed.
+    """
     cell = "struct<kind:string,m:int,k:bigint>"
     live = F.transform(
         activity.live_months(win, include_paused),
         lambda m: F.struct(F.lit("A").alias("kind"), m.alias("m"), F.col(key).cast("bigint").alias("k")),
     )
-    churn_m = mo.month_index(F.col("ended_at"))
-    churned = F.when(
-        activity.is_true_churn() & churn_m.between(win.first, win.last),
-        F.array(F.struct(F.lit("C").alias("kind"), churn_m.alias("m"), F.col(key).cast("bigint").alias("k"))),
-    ).otherwise(F.array().cast(f"array<{cell}>"))
     marker = F.array(F.struct(F.lit("E").alias("kind"), F.lit(-1).alias("m"), F.lit(None).cast("bigint").alias("k")))
-    return clean.select(F.explode(F.concat(live.cast(f"array<{cell}>"), churned, marker.cast(f"array<{cell}>"))).alias("c")).select(
-        "c.kind", "c.m", "c.k"
+    live_cells = clean.select(
+        F.explode(F.concat(live.cast(f"array<{cell}>"), marker.cast(f"array<{cell}>"))).alias("c")
+    ).select("c.kind", "c.m", "c.k")
+    churn_cells = clean.filter(
+        (F.col("status") == F.lit("cancelled")) & F.col("ended_at").isNotNull() & win.contains(F.col("ended_at"))
+    ).filter(~F.col(FLAG)).select(
+        F.lit("C").alias("kind"), mo.month_index(F.col("ended_at")).alias("m"), F.col(key).cast("bigint").alias("k")
     )
+    return live_cells.unionByName(churn_cells)
 
 
 def distinct_count(col: str, sketch_lg_k: int | None = None) -> Column:
@@ -193,7 +202,10 @@ def _segment_churn(
     )
     churn_m = mo.month_index(F.col("ended_at"))
     events = (
-        with_plan.filter(activity.is_true_churn() & churn_m.between(win.first, win.last))
+        with_plan.filter(
+            (F.col("status") == F.lit("cancelled")) & F.col("ended_at").isNotNull() & win.contains(F.col("ended_at"))
+        )
+        .filter(activity.is_true_churn())
         .select("subscription_id", "account_id", "plan_id", "ended_at", churn_m.alias("_m"), *segment, "price_usd")
         .distinct()
     )
@@ -308,8 +320,7 @@ def approx_churn_by_plan(
 
 def _typed_in_window(clean: DataFrame, win: mo.MonthWindow) -> DataFrame:
     typed = activity.typed_churn_events(activity.churn_events(clean))
-    micros = F.unix_micros(F.col("ended_at"))
-    return typed.filter((micros >= F.lit(win.start_micros())) & (micros < F.lit(win.end_micros())))
+    return typed.filter(win.contains(F.col("ended_at")))
 
 
 def first_vs_rechurn_dates(clean: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
