@@ -23,32 +23,39 @@ MONTHLY_COLUMNS = ["cohort_month", "active_start", "churned", "churn_rate_pct"]
 
 
 def _activity_cells(
-    clean: DataFrame,
+    rows: DataFrame,
     win: mo.MonthWindow,
     key: str,
     include_paused: bool,
+    keyed_marker: bool = False,
 ) -> DataFrame:
-    """``(kind, m, k)`` cells: live months (A), the churn month (C), and one empty-input marker (E).
+    """``(kind, m, k)`` cells: live months (A), the churn month (C), and an input marker (E).
 
     Two branches over the same lazy input. The live branch needs no plan-change
     flag, so its join is pruned away; the churn branch filters to cancellations
     ending inside the window first, so Catalyst pushes that filter below the
     plan-change join into the scan and infers the matching range of start times
     on the lookup side -- only the window's cancellations are ever probed.
+
+    The marker records that the input is not empty. With ``keyed_marker`` it
+    carries the key, so that it survives a later restriction to customer keys
+    only when a customer row exists.
     """
     cell = "struct<kind:string,m:int,k:bigint>"
+    k = F.col(key).cast("bigint")
     live = F.transform(
         activity.live_months(win, include_paused),
-        lambda m: F.struct(F.lit("A").alias("kind"), m.alias("m"), F.col(key).cast("bigint").alias("k")),
+        lambda m: F.struct(F.lit("A").alias("kind"), m.alias("m"), k.alias("k")),
     )
-    marker = F.array(F.struct(F.lit("E").alias("kind"), F.lit(-1).alias("m"), F.lit(None).cast("bigint").alias("k")))
-    live_cells = clean.select(
+    marker_key = k if keyed_marker else F.lit(None).cast("bigint")
+    marker = F.array(F.struct(F.lit("E").alias("kind"), F.lit(-1).alias("m"), marker_key.alias("k")))
+    live_cells = rows.select(
         F.explode(F.concat(live.cast(f"array<{cell}>"), marker.cast(f"array<{cell}>"))).alias("c")
     ).select("c.kind", "c.m", "c.k")
-    churn_cells = clean.filter(
+    churn_cells = rows.filter(
         (F.col("status") == F.lit("cancelled")) & F.col("ended_at").isNotNull() & win.contains(F.col("ended_at"))
     ).filter(~F.col(FLAG)).select(
-        F.lit("C").alias("kind"), mo.month_index(F.col("ended_at")).alias("m"), F.col(key).cast("bigint").alias("k")
+        F.lit("C").alias("kind"), mo.month_index(F.col("ended_at")).alias("m"), k.alias("k")
     )
     return live_cells.unionByName(churn_cells)
 
@@ -72,11 +79,26 @@ def monthly_counts(
     key: str = "account_id",
     include_paused: bool = False,
     sketch_lg_k: int | None = None,
+    customers: DataFrame | None = None,
 ) -> DataFrame:
-    """``(kind, m, n)``: distinct ``key`` values live at month start (A) or churned (C), plus the marker E."""
-    cells = _activity_cells(clean, win, key, include_paused)
-    counted = distinct_count("k", sketch_lg_k)
-    return cells.groupBy("kind", "m").agg(F.coalesce(counted, F.lit(0)).cast("bigint").alias("n"))
+    """``(kind, m, n)``: distinct ``key`` values live at month start (A) or churned (C), plus the marker E.
+
+    With ``customers`` (a frame of customer ``account_id`` values), ``clean`` may
+    hold the flagged rows of all accounts: cells are de-duplicated first, which
+    collapses even a very large account to at most ``2 * months + 1`` cells per
+    task, and only then restricted to customers. The full rows are never
+    shuffled by account.
+    """
+    if customers is None:
+        cells = _activity_cells(clean, win, key, include_paused)
+        counted = distinct_count("k", sketch_lg_k)
+        return cells.groupBy("kind", "m").agg(F.coalesce(counted, F.lit(0)).cast("bigint").alias("n"))
+    cells = _activity_cells(clean, win, key, include_paused, keyed_marker=True).distinct()
+    kept = cells.join(customers.select(F.col("account_id").cast("bigint").alias("k")), "k", "left_semi")
+    counted = F.count(F.lit(1)) if sketch_lg_k is None else distinct_count("k", sketch_lg_k)
+    return kept.groupBy("kind", "m").agg(
+        F.when(F.col("kind") == F.lit("E"), F.lit(0)).otherwise(F.coalesce(counted, F.lit(0))).cast("bigint").alias("n")
+    )
 
 
 def _count_of(cells: Column, kind: str) -> Column:
@@ -108,15 +130,18 @@ def monthly_churn(
     *,
     key: str = "account_id",
     include_paused: bool = False,
+    customers: DataFrame | None = None,
 ) -> DataFrame:
     """Accounts live at each month start, accounts truly churned in the month, and the rate.
 
     ``clean`` needs ``status``, ``started_at``, ``ended_at``, the plan-change flag
     and ``key``. Exact copies of rows cannot change distinct counts, so it need
-    not be de-duplicated.
+    not be de-duplicated. With ``customers``, ``clean`` may be the flagged rows of
+    all accounts and is restricted to those customers after de-duplication (see
+    :func:`monthly_counts`).
     """
     win = mo.window(as_of, months)
-    grid = month_grid(monthly_counts(clean, win, key, include_paused), win)
+    grid = month_grid(monthly_counts(clean, win, key, include_paused, customers=customers), win)
     return grid.select(
         mo.month_start(F.col("_m")).alias("cohort_month"),
         F.col("active").alias("active_start"),
@@ -133,6 +158,7 @@ def monthly_churn_rolling(
     *,
     key: str = "account_id",
     include_paused: bool = False,
+    customers: DataFrame | None = None,
 ) -> DataFrame:
     """Monthly churn plus the trailing mean of the unrounded rate over ``window_months``.
 
@@ -141,7 +167,7 @@ def monthly_churn_rolling(
     arithmetic, rounded half away from zero.
     """
     win = mo.window(as_of, months)
-    grid = month_grid(monthly_counts(clean, win, key, include_paused), win)
+    grid = month_grid(monthly_counts(clean, win, key, include_paused, customers=customers), win)
     w = Window.orderBy("_m")
     terms = [(F.col("churned"), F.col("active"))]
     for back in range(1, window_months):
@@ -182,20 +208,30 @@ def approx_monthly_churn(
     ).orderBy("cohort_month")
 
 
+def restrict(df: DataFrame, customers: DataFrame | None) -> DataFrame:
+    """Rows of customer accounts only (identity when ``customers`` is None)."""
+    if customers is None:
+        return df
+    return df.join(customers.select("account_id"), "account_id", "left_semi")
+
+
 def _segment_churn(
     with_plan: DataFrame,
     win: mo.MonthWindow,
     segment: list[str],
     sketch_lg_k: int | None = None,
+    customers: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Opening accounts and churn per ``(month, segment)``.
 
     Opening side: the plan snapshot (one row per month and account) counted per
     segment, with its summed price. Churn side: true cancellations in the window,
     attributed to the cancelled row's own plan, with distinct accounts and the
-    summed price of every cancelled row (exact copies once).
+    summed price of every cancelled row (exact copies once). With ``customers``
+    the snapshot is restricted after it is aggregated to one row per month and
+    account, so full rows are never shuffled by account.
     """
-    snap = activity.plan_snapshot(with_plan, win)
+    snap = restrict(activity.plan_snapshot(with_plan, win), customers)
     opening = snap.groupBy(F.col("_m"), *[F.col(f"top.{c}").alias(c) for c in segment]).agg(
         F.count(F.lit(1)).alias("active_start"),
         F.sum("top.price_usd").alias("mrr_at_start"),
@@ -209,6 +245,7 @@ def _segment_churn(
         .select("subscription_id", "account_id", "plan_id", "ended_at", churn_m.alias("_m"), *segment, "price_usd")
         .distinct()
     )
+    events = restrict(events, customers)
     churn = events.groupBy("_m", *segment).agg(
         F.coalesce(distinct_count("account_id", sketch_lg_k), F.lit(0)).cast("bigint").alias("churned"),
         F.sum("price_usd").alias("churned_mrr"),
@@ -230,7 +267,9 @@ def _join_segments(opening: DataFrame, churn: DataFrame, segment: list[str]) ->
     )
 
 
-def churn_by_plan(with_plan: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+def churn_by_plan(
+    with_plan: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int = 6, customers: DataFrame | None = None
+) -> DataFrame:
     """Account churn per month and (plan name, billing cycle), driven by the plan at month start.
 
     Churn in a segment without opening accounts is not reported, so segments
@@ -238,7 +277,7 @@ def churn_by_plan(with_plan: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int = 6)
     """
     win = mo.window(as_of, months)
     seg = ["plan_name", "billing_cycle"]
-    opening, churn = _segment_churn(with_plan, win, seg)
+    opening, churn = _segment_churn(with_plan, win, seg, customers=customers)
     return _join_segments(opening, churn, seg).select(
         mo.month_start(F.col("_m")).alias("month"),
         *seg,
@@ -248,7 +287,9 @@ def churn_by_plan(with_plan: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int = 6)
     ).orderBy("month", *seg)
 
 
-def mrr_churn_by_plan(with_plan: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+def mrr_churn_by_plan(
+    with_plan: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int = 6, customers: DataFrame | None = None
+) -> DataFrame:
     """By-plan logo churn plus opening MRR, churned MRR and the MRR churn rate.
 
     Opening MRR sums one snapshot row per account; churned MRR sums every
@@ -257,7 +298,7 @@ def mrr_churn_by_plan(with_plan: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int
     """
     win = mo.window(as_of, months)
     seg = ["plan_name", "billing_cycle"]
-    opening, churn = _segment_churn(with_plan, win, seg)
+    opening, churn = _segment_churn(with_plan, win, seg, customers=customers)
     joined = _join_segments(opening, churn, seg)
     mrr_start = F.col("mrr_at_start").cast("decimal(20,2)")
     churned_mrr = F.coalesce(F.col("churned_mrr"), F.lit(0)).cast("decimal(20,2)")
@@ -278,11 +319,12 @@ def churn_by_tier(
     as_of=mo.DEFAULT_AS_OF,
     months: int = 6,
     label_pattern: str = "MMM yyyy",
+    customers: DataFrame | None = None,
 ) -> DataFrame:
     """Churn per month and plan name across billing cycles, recounted rather than summed."""
     win = mo.window(as_of, months)
     seg = ["plan_name"]
-    opening, churn = _segment_churn(with_plan, win, seg)
+    opening, churn = _segment_churn(with_plan, win, seg, customers=customers)
     return _join_segments(opening, churn, seg).select(
         mo.month_start(F.col("_m")).alias("month_start"),
         mo.month_label(F.col("_m"), label_pattern).alias("month_label"),
@@ -298,6 +340,7 @@ def approx_churn_by_plan(
     as_of=mo.DEFAULT_AS_OF,
     months: int = 6,
     lg_k: int = APPROX_LG_K,
+    customers: DataFrame | None = None,
 ) -> DataFrame:
     """By-plan churn with a sketched estimate of churned accounts.
 
@@ -306,7 +349,7 @@ def approx_churn_by_plan(
     """
     win = mo.window(as_of, months)
     seg = ["plan_name", "billing_cycle"]
-    opening, churn = _segment_churn(with_plan, win, seg, sketch_lg_k=lg_k)
+    opening, churn = _segment_churn(with_plan, win, seg, sketch_lg_k=lg_k, customers=customers)
     active = F.col("active_start").cast("double")
     churned = F.col("churned").cast("double")
     return _join_segments(opening, churn, seg).select(
@@ -318,12 +361,22 @@ def approx_churn_by_plan(
     ).orderBy("month", *seg)
 
 
-def _typed_in_window(clean: DataFrame, win: mo.MonthWindow) -> DataFrame:
-    typed = activity.typed_churn_events(activity.churn_events(clean))
-    return typed.filter(win.contains(F.col("ended_at")))
+def _churn_groups(clean: DataFrame, win: mo.MonthWindow, customers: DataFrame | None) -> DataFrame:
+    """``(churn_type, account_id, first_end, last_end)`` of the window's numbered churn events.
 
+    Events are typed over all history, then kept inside the window and reduced
+    to one row per type and account before any restriction to customers.
+    """
+    typed = activity.typed_churn_events(activity.churn_events(clean)).filter(win.contains(F.col("ended_at")))
+    per_account = typed.groupBy("churn_type", "account_id").agg(
+        F.min("ended_at").alias("first_end"), F.max("ended_at").alias("last_end")
+    )
+    return restrict(per_account, customers)
 
-def first_vs_rechurn_dates(clean: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+
+def first_vs_rechurn_dates(
+    clean: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int = 12, customers: DataFrame | None = None
+) -> DataFrame:
     """Accounts churning for the first time versus again in the window, with first and last end.
 
     Events are numbered over all history first; only then is the window applied.
@@ -331,22 +384,24 @@ def first_vs_rechurn_dates(clean: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int
     """
     win = mo.window(as_of, months)
     return (
-        _typed_in_window(clean, win)
+        _churn_groups(clean, win, customers)
         .groupBy("churn_type")
         .agg(
-            F.countDistinct("account_id").cast("bigint").alias("total_accounts"),
-            F.min("ended_at").alias("earliest_churn_date"),
-            F.max("ended_at").alias("latest_churn_date"),
+            F.count(F.lit(1)).alias("total_accounts"),
+            F.min("first_end").alias("earliest_churn_date"),
+            F.max("last_end").alias("latest_churn_date"),
         )
         .orderBy("churn_type")
     )
 
 
-def first_vs_rechurn_share(clean: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+def first_vs_rechurn_share(
+    clean: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int = 12, customers: DataFrame | None = None
+) -> DataFrame:
     """Accounts per churn type and each type's share of the summed totals, to one place."""
     win = mo.window(as_of, months)
-    groups = _typed_in_window(clean, win).groupBy("churn_type").agg(
-        F.countDistinct("account_id").cast("bigint").alias("total_accounts")
+    groups = _churn_groups(clean, win, customers).groupBy("churn_type").agg(
+        F.count(F.lit(1)).alias("total_accounts")
     )
     everything = Window.partitionBy()
     return groups.select(
@@ -358,16 +413,24 @@ def first_vs_rechurn_share(clean: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int
     ).orderBy("churn_type")
 
 
-def cancellation_breakdown(clean: DataFrame) -> DataFrame:
+def cancellation_breakdown(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """All-time row counts of clean rows: total, cancelled, plan change, true churn.
 
-    ``clean`` must be de-duplicated, since rows (not accounts) are counted.
-    True churn includes cancelled rows without an end.
+    Rows, not accounts, are counted, so exact copies are removed first. True
+    churn includes cancelled rows without an end. With ``customers`` the rows of
+    all accounts are counted per account and only those sums are restricted.
     """
     cancelled = F.col("status") == F.lit("cancelled")
-    return clean.agg(
+    counts = [
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(cancelled).alias("cancelled_rows"),
         F.count_if(cancelled & F.col(FLAG)).alias("plan_change_rows"),
         F.count_if(cancelled & ~F.col(FLAG)).alias("true_churn_rows"),
+    ]
+    rows = clean.distinct()
+    if customers is None:
+        return rows.agg(*counts)
+    per_account = restrict(rows.groupBy("account_id").agg(*counts), customers)
+    return per_account.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ["total_rows", "cancelled_rows", "plan_change_rows", "true_churn_rows"]]
     )

@@ -45,12 +45,16 @@ def subscription_overlaps(
     as_of=mo.DEFAULT_AS_OF,
     detail: bool = False,
     target_rows_per_bin: int = TARGET_ROWS_PER_BIN,
+    customers: DataFrame | None = None,
 ) -> DataFrame:
     """Pairs of one account's rows (``id_1 < id_2``) whose lifetimes overlap strictly.
 
     ``overlap_seconds`` is elapsed time (difference of epoch microseconds, so
     daylight-saving changes play no part), microseconds as fractions. ``detail``
     adds both start times. Any status qualifies and there is no date window.
+    With ``customers``, ``clean`` may hold all accounts' rows: the per-account
+    span table (one row per account) is restricted, and the rows follow through
+    their join with it.
     """
     end_cap = mo.micros_of(as_of)
     rows = (
@@ -74,6 +78,8 @@ def subscription_overlaps(
     bins = F.greatest(F.ceil(F.col("_n") / F.lit(target_rows_per_bin)), F.lit(1))
     width = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / bins), F.lit(MIN_BIN_MICROS)).cast("long")
     spans = spans.select("account_id", "_lo", width.alias("_w"))
+    if customers is not None:
+        spans = spans.join(customers.select("account_id"), "account_id", "left_semi")
 
     placed = rows.join(spans, "account_id")
 

@@ -24,8 +24,13 @@ def number_within_groups(
     order: list[Column],
     name: str = "seq",
     target_rows_per_slice: int = TARGET_ROWS_PER_SLICE,
+    keep_groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``name``: 1, 2, ... within ``group`` in ``order`` (whose first key is ``time_col`` ascending)."""
+    """Add ``name``: 1, 2, ... within ``group`` in ``order`` (whose first key is ``time_col`` ascending).
+
+    ``keep_groups`` (a frame with the ``group`` column) restricts the result to
+    those groups through the per-group statistics, one row per group.
+    """
     t = F.unix_micros(F.col(time_col))
     stats = df.groupBy(group).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -34,6 +39,8 @@ def number_within_groups(
     )
     slices = F.greatest(F.ceil(F.col("_n") / F.lit(target_rows_per_slice)), F.lit(1)).cast("long")
     stats = stats.select(group, "_lo", slices.alias("_k"), (F.col("_hi") - F.col("_lo") + 1).alias("_span"))
+    if keep_groups is not None:
+        stats = stats.join(keep_groups.select(group), group, "left_semi")
     sliced = df.join(stats, group).withColumn(
         "_slice",
         F.when(F.col("_k") == 1, F.lit(0).cast("long")).otherwise(

@@ -31,6 +31,21 @@ def _with_plan(t: BillingTables, dedupe: bool = True) -> DataFrame:
     return staging.subscriptions_with_plan(_clean(t, dedupe), t.plans)
 
 
+def _all_with_plan(t: BillingTables) -> DataFrame:
+    """Flagged rows of every account with their plan; restricted to customers inside the metric."""
+    return staging.subscriptions_with_plan(_flagged(t), t.plans)
+
+
+def _flagged(t: BillingTables, tolerance_seconds: float = 0) -> DataFrame:
+    """Flagged rows of every account: metrics restrict them to customers after de-duplicating."""
+    subs = t.subscriptions.select(*schemas.SUBSCRIPTION_COLUMNS)
+    return staging.flag_plan_changes(subs, tolerance_seconds=tolerance_seconds)
+
+
+def _customers(t: BillingTables) -> DataFrame:
+    return staging.customer_account_ids(t.accounts)
+
+
 def current_tables(t: BillingTables) -> BillingTables:
     """The tables with subscriptions replaced by the change feed applied to the snapshot."""
     return t.with_subscriptions(changes.merge_subscription_changes(t.subscriptions, t.subscription_changes))
@@ -88,13 +103,15 @@ def plan_at_month_start(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_
 
 
 def churn_sequence(spark: SparkSession, location: str) -> DataFrame:
-    events = activity.churn_events(_clean(_tables(spark, location)))
+    t = _tables(spark, location)
+    events = activity.churn_events(_flagged(t)).distinct()
     numbered = ranking.number_within_groups(
         events,
         "account_id",
         "ended_at",
         [F.col("ended_at").asc(), F.col("subscription_id").asc()],
         name="churn_seq",
+        keep_groups=_customers(t),
     )
     return numbered.select(
         "account_id",
@@ -109,11 +126,13 @@ def churn_sequence(spark: SparkSession, location: str) -> DataFrame:
 
 
 def monthly_churn(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
-    return churn.monthly_churn(_clean(_tables(spark, location), dedupe=False), as_of, months)
+    t = _tables(spark, location)
+    return churn.monthly_churn(_flagged(t), as_of, months, customers=_customers(t))
 
 
 def monthly_churn_rolling(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
-    return churn.monthly_churn_rolling(_clean(_tables(spark, location), dedupe=False), as_of, months)
+    t = _tables(spark, location)
+    return churn.monthly_churn_rolling(_flagged(t), as_of, months, customers=_customers(t))
 
 
 def monthly_churn_drift_tolerance(
@@ -123,8 +142,8 @@ def monthly_churn_drift_tolerance(
     months: int = 12,
     tolerance_seconds: float = DRIFT_TOLERANCE_SECONDS,
 ) -> DataFrame:
-    clean = _clean(_tables(spark, location), dedupe=False, tolerance_seconds=tolerance_seconds)
-    return churn.monthly_churn(clean, as_of, months)
+    t = _tables(spark, location)
+    return churn.monthly_churn(_flagged(t, tolerance_seconds), as_of, months, customers=_customers(t))
 
 
 def monthly_churn_by_parent(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
@@ -135,19 +154,23 @@ def monthly_churn_by_parent(spark: SparkSession, location: str, as_of=mo.DEFAULT
 def monthly_churn_with_paused(
     spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12
 ) -> DataFrame:
-    return churn.monthly_churn(_clean(_tables(spark, location), dedupe=False), as_of, months, include_paused=True)
+    t = _tables(spark, location)
+    return churn.monthly_churn(_flagged(t), as_of, months, include_paused=True, customers=_customers(t))
 
 
 def churn_by_plan(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 6) -> DataFrame:
-    return churn.churn_by_plan(_with_plan(_tables(spark, location), dedupe=False), as_of, months)
+    t = _tables(spark, location)
+    return churn.churn_by_plan(_all_with_plan(t), as_of, months, customers=_customers(t))
 
 
 def mrr_churn_by_plan(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 6) -> DataFrame:
-    return churn.mrr_churn_by_plan(_with_plan(_tables(spark, location), dedupe=False), as_of, months)
+    t = _tables(spark, location)
+    return churn.mrr_churn_by_plan(_all_with_plan(t), as_of, months, customers=_customers(t))
 
 
 def churn_by_tier(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 6) -> DataFrame:
-    return churn.churn_by_tier(_with_plan(_tables(spark, location), dedupe=False), as_of, months)
+    t = _tables(spark, location)
+    return churn.churn_by_tier(_all_with_plan(t), as_of, months, customers=_customers(t))
 
 
 def approx_monthly_churn(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
@@ -155,27 +178,33 @@ def approx_monthly_churn(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS
 
 
 def approx_churn_by_plan(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 6) -> DataFrame:
-    return churn.approx_churn_by_plan(_with_plan(_tables(spark, location), dedupe=False), as_of, months)
+    t = _tables(spark, location)
+    return churn.approx_churn_by_plan(_all_with_plan(t), as_of, months, customers=_customers(t))
 
 
 def first_vs_rechurn_dates(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
-    return churn.first_vs_rechurn_dates(_clean(_tables(spark, location), dedupe=False), as_of, months)
+    t = _tables(spark, location)
+    return churn.first_vs_rechurn_dates(_flagged(t), as_of, months, customers=_customers(t))
 
 
 def first_vs_rechurn_share(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
-    return churn.first_vs_rechurn_share(_clean(_tables(spark, location), dedupe=False), as_of, months)
+    t = _tables(spark, location)
+    return churn.first_vs_rechurn_share(_flagged(t), as_of, months, customers=_customers(t))
 
 
 def subscription_overlaps(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF) -> DataFrame:
-    return overlaps.subscription_overlaps(_clean(_tables(spark, location), dedupe=False), as_of)
+    t = _tables(spark, location)
+    return overlaps.subscription_overlaps(_flagged(t), as_of, customers=_customers(t))
 
 
 def subscription_overlaps_detail(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF) -> DataFrame:
-    return overlaps.subscription_overlaps(_clean(_tables(spark, location), dedupe=False), as_of, detail=True)
+    t = _tables(spark, location)
+    return overlaps.subscription_overlaps(_flagged(t), as_of, detail=True, customers=_customers(t))
 
 
 def cancellation_breakdown(spark: SparkSession, location: str) -> DataFrame:
-    return churn.cancellation_breakdown(_clean(_tables(spark, location)))
+    t = _tables(spark, location)
+    return churn.cancellation_breakdown(_flagged(t), customers=_customers(t))
 
 
 # --- current state from the change feed ------------------------------------------------
@@ -190,28 +219,32 @@ def current_monthly_churn(
     spark: SparkSession, location: str, as_of=mo.CURRENT_STATE_AS_OF, months: int = 12
 ) -> DataFrame:
     t = current_tables(_tables(spark, location))
-    return churn.monthly_churn_rolling(_clean(t, dedupe=False), as_of, months)
+    return churn.monthly_churn_rolling(_flagged(t), as_of, months, customers=_customers(t))
 
 
 def current_mrr_churn_by_plan(
     spark: SparkSession, location: str, as_of=mo.CURRENT_STATE_AS_OF, months: int = 6
 ) -> DataFrame:
     t = current_tables(_tables(spark, location))
-    return churn.mrr_churn_by_plan(_with_plan(t, dedupe=False), as_of, months)
+    return churn.mrr_churn_by_plan(_all_with_plan(t), as_of, months, customers=_customers(t))
 
 
 def current_first_vs_rechurn(
     spark: SparkSession, location: str, as_of=mo.CURRENT_STATE_AS_OF, months: int = 12
 ) -> DataFrame:
     t = current_tables(_tables(spark, location))
-    return churn.first_vs_rechurn_share(_clean(t, dedupe=False), as_of, months)
+    return churn.first_vs_rechurn_share(_flagged(t), as_of, months, customers=_customers(t))
 
 
 # --- reports ---------------------------------------------------------------------------
 
 
+def _breakdown(t: BillingTables) -> DataFrame:
+    return churn.cancellation_breakdown(_flagged(t), customers=_customers(t))
+
+
 def _monthly(t: BillingTables, as_of, months: int = 12) -> DataFrame:
-    return churn.monthly_churn(_clean(t, dedupe=False), as_of, months)
+    return churn.monthly_churn(_flagged(t), as_of, months, customers=_customers(t))
 
 
 def churn_trend_dashboard(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
@@ -237,7 +270,8 @@ def account_growth(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, m
 
 
 def contamination_share(spark: SparkSession, location: str) -> DataFrame:
-    return reports.contamination_share(churn.cancellation_breakdown(_clean(_tables(spark, location))))
+    t = _tables(spark, location)
+    return reports.contamination_share(churn.cancellation_breakdown(_flagged(t), customers=_customers(t)))
 
 
 def plan_tiers(plans: DataFrame) -> list[str]:
@@ -252,22 +286,23 @@ def plan_tiers(plans: DataFrame) -> list[str]:
 
 def tier_month_matrix(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 6) -> DataFrame:
     t = _tables(spark, location)
-    by_tier = churn.churn_by_tier(_with_plan(t, dedupe=False), as_of, months)
+    by_tier = churn.churn_by_tier(_all_with_plan(t), as_of, months, customers=_customers(t))
     return reports.tier_month_matrix(by_tier, plan_tiers(t.plans))
 
 
 def tier_average_churn(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 6) -> DataFrame:
-    return reports.tier_average_churn(churn.churn_by_tier(_with_plan(_tables(spark, location), dedupe=False), as_of, months))
+    t = _tables(spark, location)
+    return reports.tier_average_churn(churn.churn_by_tier(_all_with_plan(t), as_of, months, customers=_customers(t)))
 
 
 def kpi_summary(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
     t = _tables(spark, location)
-    return reports.kpi_summary(_monthly(t, as_of, months), churn.cancellation_breakdown(_clean(t)))
+    return reports.kpi_summary(_monthly(t, as_of, months), _breakdown(t))
 
 
 def dataset_summary(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
-    return reports.dataset_summary(t.plans, t.accounts, t.subscriptions, churn.cancellation_breakdown(_clean(t)))
+    return reports.dataset_summary(t.plans, t.accounts, t.subscriptions, _breakdown(t))
 
 
 # --- quality -------------------------------------------------------------------------
@@ -283,7 +318,8 @@ def check_internal_leakage(spark: SparkSession, location: str) -> DataFrame:
 
 
 def check_overlaps(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF) -> DataFrame:
-    return quality.check_overlaps(overlaps.subscription_overlaps(_clean(_tables(spark, location), dedupe=False), as_of))
+    t = _tables(spark, location)
+    return quality.check_overlaps(overlaps.subscription_overlaps(_flagged(t), as_of, customers=_customers(t)))
 
 
 def check_churn_anomalies(
@@ -314,8 +350,7 @@ def assert_churn_rate_bounded(
 
 def assert_churn_reconciles(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
     t = _tables(spark, location)
-    clean = _clean(t, dedupe=False)
-    return quality.assert_churn_reconciles(clean, churn.monthly_churn(clean, as_of, months))
+    return quality.assert_churn_reconciles(_clean(t, dedupe=False), _monthly(t, as_of, months))
 
 
 def assert_no_internal_accounts(spark: SparkSession, location: str) -> DataFrame:
