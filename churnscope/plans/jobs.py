@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from churnscope import schemas
 from churnscope.functions import months as mo
 from churnscope.operators import activity, changes, churn, hierarchy, overlaps, quality, ranking, reports, staging
+from churnscope.plans.workspace import ensure_checkpoint_dir, fresh_dir
 from churnscope.sources.tables import BillingTables, load_tables
 
 DRIFT_TOLERANCE_SECONDS = 3600
@@ -81,8 +82,6 @@ def subscriptions_with_plan(spark: SparkSession, location: str) -> DataFrame:
 
 
 def account_hierarchy_roots(spark: SparkSession, location: str) -> DataFrame:
-    from churnscope.plans.workspace import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     return hierarchy.account_hierarchy_roots(_tables(spark, location).accounts)
 
@@ -210,9 +209,17 @@ def cancellation_breakdown(spark: SparkSession, location: str) -> DataFrame:
 # --- current state from the change feed ------------------------------------------------
 
 
-def merge_subscription_changes(spark: SparkSession, location: str) -> DataFrame:
+def merge_subscription_changes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Apply the change feed and write the current subscriptions table to ``output``.
+
+    The table replaces the previous one at ``output`` (default: a fresh folder
+    under the shared checkpoint directory) and is returned as read back.
+    """
     t = _tables(spark, location)
-    return changes.merge_subscription_changes(t.subscriptions, t.subscription_changes)
+    path = output or fresh_dir(spark, "current-subscriptions")
+    merged = changes.merge_subscription_changes(t.subscriptions, t.subscription_changes)
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.schema(schemas.SUBSCRIPTIONS).parquet(path)
 
 
 def current_monthly_churn(
