@@ -34,10 +34,12 @@ OVERLAP_COLUMNS = [
     "overlap_seconds",
 ]
 
-# Rows per time bin of one account above which its span is split further.
-TARGET_ROWS_PER_BIN = 2048
-# Bins are never narrower than this (microseconds), bounding copies of long rows.
-MIN_BIN_MICROS = 3_600 * 1_000_000
+# Rows per time bin of one account above which its span is split further. Candidate
+# pairs per bin grow with its square, so bins are kept small; a long row is copied
+# into every bin it spans, but then it also overlaps most rows starting there.
+TARGET_ROWS_PER_BIN = 64
+# Bins are never narrower than this (microseconds).
+MIN_BIN_MICROS = 1_000_000
 
 
 def subscription_overlaps(

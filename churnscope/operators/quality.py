@@ -103,8 +103,13 @@ def check_churn_anomalies(monthly: DataFrame, threshold_pct: float = 15) -> Data
 
 
 def check_orphan_accounts(clean_accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Customer accounts without any subscription row of any status; INFO if any."""
-    orphans = clean_accounts.select("account_id").join(subscriptions.select("account_id"), "account_id", "left_anti")
+    """Customer accounts without any subscription row of any status; INFO if any.
+
+    Subscription account ids are de-duplicated map-side before the anti-join, so
+    an account with very many rows contributes one key.
+    """
+    referenced = subscriptions.select("account_id").distinct()
+    orphans = clean_accounts.select("account_id").join(referenced, "account_id", "left_anti")
     return orphans.agg(F.countDistinct("account_id").cast("bigint").alias("orphan_count")).select(
         F.lit("orphan_accounts").alias("check_name"),
         "orphan_count",
@@ -211,18 +216,27 @@ def assert_accepted_values(plans: DataFrame, accounts: DataFrame, subscriptions:
 def assert_relationships(plans: DataFrame, accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Non-NULL subscription references with no parent row, with stored-row counts."""
     tables = _tables(plans, accounts, subscriptions)
-    parts = []
-    for child, (parent_table, parent_col) in RELATIONSHIP_RULES.items():
-        parents = tables[parent_table].select(F.col(parent_col).alias(child))
-        orphans = subscriptions.filter(F.col(child).isNotNull()).select(child).join(parents, child, "left_anti")
-        parts.append(
-            orphans.groupBy(F.col(child).cast("bigint").alias("child_value"))
-            .agg(F.count(F.lit(1)).alias("child_rows"))
-            .select(F.lit(child).alias("child_column"), "child_value", "child_rows")
+    parts = [
+        _orphan_references(subscriptions, tables, child).select(
+            F.lit(child).alias("child_column"), F.col(child).cast("bigint").alias("child_value"), "child_rows"
         )
+        for child in RELATIONSHIP_RULES
+    ]
     return _union(parts)
 
 
+def _orphan_references(subscriptions: DataFrame, tables: dict[str, DataFrame], child: str) -> DataFrame:
+    """``(child, child_rows)`` for non-NULL references with no parent row.
+
+    Rows are counted per referenced key first (combined map-side), so the
+    anti-join sees one row per key however many rows share it.
+    """
+    parent_table, parent_col = RELATIONSHIP_RULES[child]
+    parents = tables[parent_table].select(F.col(parent_col).alias(child))
+    per_key = subscriptions.filter(F.col(child).isNotNull()).groupBy(child).agg(F.count(F.lit(1)).alias("child_rows"))
+    return per_key.join(parents, child, "left_anti")
+
+
 def constraint_report(plans: DataFrame, accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Every declared source rule with its violation count, passing rules included (18 rows)."""
     tables = _tables(plans, accounts, subscriptions)
@@ -246,13 +260,11 @@ def constraint_report(plans: DataFrame, accounts: DataFrame, subscriptions: Data
             .agg(F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(list(allowed))).alias("violations"))
             .select(F.lit(f"accepted:{t}.{c}").alias("rule_name"), "violations")
         )
-    for child, (parent_table, parent_col) in RELATIONSHIP_RULES.items():
-        parents = tables[parent_table].select(F.col(parent_col).alias(child))
-        orphans = subscriptions.filter(F.col(child).isNotNull()).select(child).join(parents, child, "left_anti")
+    for child in RELATIONSHIP_RULES:
         parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit(f"relationship:subscriptions.{child}").alias("rule_name"), "violations"
-            )
+            _orphan_references(subscriptions, tables, child)
+            .agg(F.coalesce(F.sum("child_rows"), F.lit(0)).alias("violations"))
+            .select(F.lit(f"relationship:subscriptions.{child}").alias("rule_name"), "violations")
         )
     report = _union(parts)
     return report.select("rule_name", F.col("violations").cast("bigint"), (F.col("violations") == 0).alias("passed"))
