@@ -12,6 +12,7 @@ import random
 import duckdb
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from churnscope import schemas
 from churnscope.functions import months as mo
@@ -67,7 +68,7 @@ def _brute_overlaps(rows, as_of):
 
 def test_overlaps_match_brute_force_when_split(spark):
     rows = _made_up_rows()
-    schema = schemas.SUBSCRIPTIONS.add("is_plan_change_end", "boolean")
+    schema = StructType(list(schemas.SUBSCRIPTIONS.fields) + [StructField("is_plan_change_end", BooleanType())])
     clean = spark.createDataFrame(rows, schema)
     expected = _brute_overlaps(rows, AS_OF)
     for target in (overlaps.TARGET_ROWS_PER_BIN, 16, 3):
