@@ -137,27 +137,44 @@ def tier_average_churn(by_tier: DataFrame) -> DataFrame:
 def kpi_summary(monthly: DataFrame, breakdown: DataFrame) -> DataFrame:
     """One headline row: average churn, peak month, account growth, current accounts, plan-change noise.
 
-    The one-row parts are stacked with ``unionByName`` and folded with ``max``,
-    which ignores the other parts' NULLs -- a single small aggregate, no join.
+    Average, peak and growth come from one aggregate over the monthly rows (the
+    same rules as :func:`average_churn`, :func:`peak_churn_month` and
+    :func:`account_growth`); the plan-change share is stacked beside it with
+    ``unionByName`` and folded with ``max`` -- no join, and the monthly rows are
+    read once.
     """
-    avg = average_churn(churn_trend(monthly)).select("avg_churn_rate")
-    peak = peak_churn_month(monthly).select(
-        F.col("month_label").alias("peak_month_label"), F.col("churn_rate").alias("peak_churn_rate")
+    rate = F.coalesce(F.col("churn_rate_pct"), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)")
+    head = monthly.agg(
+        rates.mean_of_rounded(F.sum(rates.to_units(rate, 2)), F.count(F.lit(1))).alias("avg_churn_rate"),
+        F.max(
+            F.struct(rate.alias("rate"), (-F.unix_micros(F.col("cohort_month"))).alias("earlier"), F.col("cohort_month").alias("month"))
+        ).alias("_p"),
+        F.min_by("active_start", "cohort_month").alias("first_active"),
+        F.max_by("active_start", "cohort_month").alias("active_now"),
     )
-    growth = account_growth(monthly).select(
-        "first_active", F.col("last_active").alias("active_now"), "growth_pct"
+    change = F.col("active_now") - F.col("first_active")
+    head = head.select(
+        "avg_churn_rate",
+        mo.month_label(mo.month_index(F.col("_p.month")), DASHBOARD_LABEL).alias("peak_month_label"),
+        F.col("_p.rate").alias("peak_churn_rate"),
+        "first_active",
+        "active_now",
+        rates.round_ratio(rates.wide(change) * rates.wide(100), F.col("first_active"), 0).alias("growth_pct"),
     )
     noise = contamination_share(breakdown).select("plan_change_pct")
-    parts = avg.unionByName(peak, allowMissingColumns=True)
-    parts = parts.unionByName(growth, allowMissingColumns=True).unionByName(noise, allowMissingColumns=True)
-    return parts.agg(
-        F.max("avg_churn_rate").alias("avg_churn_rate"),
-        F.max("peak_month_label").alias("peak_month_label"),
-        F.max("peak_churn_rate").alias("peak_churn_rate"),
-        F.max("first_active").alias("first_active"),
-        F.max("active_now").alias("active_now"),
-        F.max("growth_pct").alias("growth_pct"),
-        F.max("plan_change_pct").alias("plan_change_pct"),
+    return head.unionByName(noise, allowMissingColumns=True).agg(
+        *[
+            F.max(c).alias(c)
+            for c in [
+                "avg_churn_rate",
+                "peak_month_label",
+                "peak_churn_rate",
+                "first_active",
+                "active_now",
+                "growth_pct",
+                "plan_change_pct",
+            ]
+        ]
     )
 
 
