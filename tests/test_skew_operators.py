@@ -128,6 +128,48 @@ def test_hierarchy_matches_walk(spark, data_dir):
     assert got == _brute_roots(links)
 
 
+def _made_up_forest(seed=11):
+    """Made-up parent links: long chains, long and short cycles with tails, self-parents, dangling parents."""
+    rnd = random.Random(seed)
+    links = {}
+    next_id = 1
+
+    def take(n):
+        nonlocal next_id
+        ids = list(range(next_id, next_id + n))
+        next_id += n
+        return ids
+
+    for length in (1, 2, 3, 7, 150):
+        chain = take(length)
+        links[chain[0]] = None if length % 2 else 10**9
+        for child, parent in zip(chain[1:], chain):
+            links[child] = parent
+    for length in (1, 2, 5, 64):
+        ring = take(length)
+        for a, b in zip(ring, ring[1:] + ring[:1]):
+            links[a] = b
+    # Tails hanging off existing accounts, some of them on cycles.
+    for _ in range(40):
+        anchor = rnd.choice(sorted(links))
+        tail = take(rnd.randrange(1, 30))
+        links[tail[0]] = anchor
+        for child, parent in zip(tail[1:], tail):
+            links[child] = parent
+    return links
+
+
+def test_hierarchy_long_chains_and_cycles(spark):
+    links = _made_up_forest()
+    rows = [(k, f"Account {k}", None, v, None, None) for k, v in links.items()]
+    df = spark.createDataFrame(rows, schemas.ACCOUNTS)
+    result = hierarchy.account_hierarchy_roots(df)
+    assert result.columns == hierarchy.ROOT_COLUMNS
+    got = {r.account_id: (r.root_account_id, r.depth, r.in_cycle) for r in result.collect()}
+    assert got == _brute_roots(links)
+    assert max(depth for _, depth, _ in got.values()) > 150
+
+
 def test_jdbc_ranges_cover_every_key_once():
     con = duckdb.connect()
     con.execute("CREATE TABLE t AS SELECT * FROM (SELECT range AS k FROM range(-5, 1000)) UNION ALL SELECT NULL")
