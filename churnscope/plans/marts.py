@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions import months as mo
-from churnscope.operators import churn, overlaps, quality, staging
+from churnscope.operators import changes, churn, overlaps, quality, staging
 from churnscope.plans.workspace import fresh_dir
 from churnscope.sources.tables import load_tables, register_views
 
@@ -31,13 +31,24 @@ def _run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def stage_tables(spark: SparkSession, location: str, staging_dir: str) -> dict[str, DataFrame]:
-    """Write the clean accounts, plan catalog and clean rows once; return them read back."""
-    t = load_tables(spark, location, with_changes=False)
+def stage_tables(
+    spark: SparkSession, location: str, staging_dir: str, current: bool = False
+) -> dict[str, DataFrame]:
+    """Write the clean accounts, plan catalog and clean rows once; return them read back.
+
+    With ``current`` the clean rows come from the current state: the change
+    feed applied to the subscriptions snapshot.
+    """
+    t = load_tables(spark, location, with_changes=current)
+    subscriptions = t.subscriptions
+    if current:
+        if t.subscription_changes is None:
+            raise FileNotFoundError(f"no subscription_changes table under {location}")
+        subscriptions = changes.merge_subscription_changes(t.subscriptions, t.subscription_changes)
     frames = {
         "clean_accounts": staging.clean_accounts(t.accounts),
         "plan_catalog": staging.plan_catalog(t.plans),
-        "clean_subscriptions": staging.clean_subscriptions(t.subscriptions, t.accounts),
+        "clean_subscriptions": staging.clean_subscriptions(subscriptions, t.accounts),
     }
     out = {}
     for name, df in frames.items():
@@ -52,14 +63,16 @@ def build_churn_marts(
     location: str,
     output: str | None = None,
     as_of=mo.DEFAULT_AS_OF,
+    current: bool = False,
 ) -> DataFrame:
     """Rebuild the four marts under ``output`` for one ``as_of``; one row per mart with its row count.
 
     ``output`` defaults to a fresh folder under the shared checkpoint directory.
+    With ``current`` the marts are built on the current state (see :func:`stage_tables`).
     """
     output = output or fresh_dir(spark, "marts")
     run = _run_id()
-    staged = stage_tables(spark, location, os.path.join(output, "staging", f"run={run}"))
+    staged = stage_tables(spark, location, os.path.join(output, "staging", f"run={run}"), current)
     register_views(staged)
     clean = staged["clean_subscriptions"]
     with_plan = staging.subscriptions_with_plan(clean, staged["plan_catalog"])
@@ -82,6 +95,20 @@ def build_churn_marts(
     return read_run_marker(spark, output, run)
 
 
+def build_current_churn_marts(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    as_of=mo.CURRENT_STATE_AS_OF,
+) -> DataFrame:
+    """Rebuild the four marts on the current state, so published marts follow the change feed.
+
+    The feed is merged into the snapshot once, inside the staging step; the
+    marts then read the staged current rows exactly as a snapshot build does.
+    """
+    return build_churn_marts(spark, location, output, as_of, current=True)
+
+
 def latest_run(spark: SparkSession, output: str) -> str:
     """Identifier of the newest completed build under ``output``."""
     runs = spark.read.parquet(os.path.join(output, "_runs")).agg(F.max("run").alias("run"))

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -45,6 +46,24 @@ def test_marts_build_publish_and_test(spark, data_dir, scratch_dir):
     assert results["not_null:clean_subscriptions.is_plan_change_end"] == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_current_marts_follow_the_change_feed(spark, data_dir, scratch_dir, folder):
+    location = os.path.join(data_dir, folder)
+    output = os.path.join(scratch_dir, "current")
+    built = {r.mart_name: r.row_count for r in marts.build_current_churn_marts(spark, location, output).collect()}
+    assert set(built) == set(marts.MARTS)
+    expected = {
+        "mart_monthly_churn": jobs.current_monthly_churn(spark, location),
+        "mart_churn_by_plan": jobs.current_mrr_churn_by_plan(spark, location),
+        "mart_first_vs_rechurn": jobs.current_first_vs_rechurn(spark, location),
+    }
+    for name, df in expected.items():
+        mart = marts.read_mart(spark, output, name)
+        assert mart.columns == df.columns
+        assert sorted(mart.collect()) == sorted(df.collect()), name
+        assert built[name] == mart.count()
+
+
 def test_dashboard_parts_agree_with_queries(spark, data_dir, scratch_dir):
     location = os.path.join(data_dir, "sf0.001")
     kpi = dashboard.refresh_dashboard(spark, location, scratch_dir).collect()
