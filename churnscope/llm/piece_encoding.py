@@ -47,10 +47,12 @@ def load_vocabulary(spark: SparkSession, model: str | None = None) -> Broadcast:
 
     own = SentencePieceProcessor(model_file=model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     ids = range(own.get_piece_size())
-    normal = {own.id_to_piece(i): (own.get_score(i), i) for i in ids if not (own.is_byte(i) or own.is_control(i) or own.is_unknown(i) or own.is_unused(i))}
+    scores = {own.id_to_piece(i): own.get_score(i) for i in ids if not (own.is_byte(i) or own.is_control(i) or own.is_unknown(i) or own.is_unused(i))}
+    merges = {piece: found for piece in scores if (found := _last_merge(piece, scores))}
+    normal = {piece: own.piece_to_id(piece) for piece in scores}
     single = [own.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     spelled = [bytes([single.index(i)]) if own.is_byte(i) else b"" if own.is_control(i) or own.is_unknown(i) else own.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
-    return spark.sparkContext.broadcast((normal, single, spelled))
+    return spark.sparkContext.broadcast((normal, single, spelled, merges))
 
 
 def encode_pieces(documents: DataFrame, vocabulary: Broadcast, chunk: int = CHUNK) -> DataFrame:
@@ -93,45 +95,63 @@ def decode_pieces(encoded: DataFrame, vocabulary: Broadcast) -> DataFrame:
     return encoded.select(*(f.name for f in columns)).mapInArrow(run, schema)
 
 
+def _last_merge(piece: str, scores: dict[str, float]) -> tuple[float, str, str] | None:
+    """Turn, left and right part of the merge that makes a piece; None if merging, best score first, doesn't lead to it."""
+    parts = list(piece)
+    while len(parts) > 2:
+        best = max(((scores[a + b], -k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores), default=None)
+        if best is None:
+            return None
+        k = -best[1]
+        parts[k : k + 2] = [parts[k] + parts[k + 1]]
+    return (-scores[piece], *parts) if len(parts) == 2 else None
+
+
 class Lattice:
-    """Pieces that can follow each other."""
+    """Pieces that can follow each other.
+
+    ``merges`` has, for each piece of two or more characters, its place in the order of
+    merging and its two parts.
+    """
 
-    def __init__(self, normal: dict[str, tuple[float, int]], single: list[int], *_):
-        self.normal, self.single = normal, single
-        self.longest = max(map(len, normal))
+    def __init__(self, normal: dict[str, int], single: list[int], _, merges: dict[str, tuple[float, str, str]]):
+        self.normal, self.single, self.merges = normal, single, merges
+        self.longest = max(map(len, merges))
         self.together: dict[tuple[str, str], bool] = {}
-        self.sound: dict[str, bool] = {}
-
-    def merged(self, text: str) -> list[str]:
-        """Pieces of a short text by merging the best pair of neighbours first."""
-        out = list(text)
-        while len(out) > 1:
-            best = max(((self.normal[a + b][0], -k) for k, (a, b) in enumerate(zip(out, out[1:])) if a + b in self.normal), default=None)
-            if best is None:
-                break
-            out[-best[1] : 2 - best[1]] = [out[-best[1]] + out[1 - best[1]]]
-        return out
+        sizes: dict[str, set[int]] = {}
+        for piece in merges:
+            sizes.setdefault(piece[:3], {1}).add(len(piece))
+        #: Lengths of the pieces that start with three letters (two for a piece of two), longest first.
+        self.sizes = {head: tuple(sorted(own | (sizes.get(head[:2], own) if len(head) > 2 else own), reverse=True)) for head, own in sizes.items()}
 
     def fits(self, a: str, b: str) -> bool:
         """Whether two pieces stay as they are beside each other."""
-        if b[0] == SPACE != a[-1]:
-            return True
         key = (a, b)
         if key not in self.together:
             if len(self.together) >= CACHED_WORDS:
                 self.together.clear()
-            self.together[key] = self.merged(a + b) == [a, b]
+            self.together[key] = self._stays(a, b)
         return self.together[key]
 
+    def _stays(self, a: str, b: str) -> bool:
+        """Undo the merges on both sides of the seam, last one first: at no time may the parts at the seam have merged before the merge that was next."""
+        never = (float("-inf"), "", "")
+        following = float("inf")
+        while True:
+            joined = self.merges.get(a + b)
+            if joined and joined[0] < following:
+                return False
+            on_left, on_right = self.merges.get(a, never), self.merges.get(b, never)
+            if not on_left[1] and not on_right[1]:
+                return True
+            if on_left[0] > on_right[0]:
+                following, a = on_left[0], on_left[2]
+            else:  # of equal merges the left one comes first, and the seam is left of this one
+                following, b = on_right[0] + 0.5, on_right[1]
+
     def is_piece(self, text: str) -> bool:
-        """Whether the text is one piece: of the vocabulary and reached by merging, or one character."""
-        if len(text) == 1:
-            return True
-        if text not in self.normal:
-            return False
-        if text not in self.sound:
-            self.sound[text] = self.merged(text) == [text]
-        return self.sound[text]
+        """Whether the text is one piece: reached by merging, or one character."""
+        return len(text) == 1 or text in self.merges
 
     def paths(self, text: str, start: int, first: str, end: int) -> dict[int, str]:
         """From a piece that ends at ``start``: the last piece of the path to each place up to ``end``, and beyond it for pieces that begin before."""
@@ -148,18 +168,32 @@ class Lattice:
         return [(lo, hi) for lo in range(max(0, cut - self.longest), cut) for hi in range(cut, min(len(text), lo + self.longest) + 1) if self.is_piece(text[lo:hi])]
 
     def traced(self, text: str, start: int, first: str, end: int) -> list[str]:
-        """The pieces between a piece that ends at ``start`` and the place ``end``."""
-        last, out = self.paths(text, start, first, end), []
-        while end > start:
-            out.append(last[end])
-            end -= len(out[-1])
-        return out[::-1]
+        """The pieces between a piece that ends at ``start`` and the place ``end``.
+
+        Tries the longest piece first. One path at most leads to a place, so a place that
+        led nowhere is not tried again.
+        """
+        out, at, last, merges, fits, sizes = [], start, first, self.merges, self.fits, self.sizes
+        most, dead = end, set()
+        while at < end:
+            for n in sizes.get(text[at : at + 3]) or sizes.get(text[at : at + 2]) or (1,):
+                piece = text[at : at + n]
+                if at + n <= most and (n == 1 or piece in merges) and at + n not in dead and (not last or fits(last, piece)):
+                    out.append(piece)
+                    at, last, most = at + n, piece, end
+                    break
+            else:
+                dead.add(at)
+                most = at - 1
+                at -= len(out.pop())
+                last = out[-1] if out else first
+        return out
 
     def packed(self, pieces: list[str]) -> bytes:
         """Piece ids as 32-bit integers; a character outside the vocabulary is spelled in bytes."""
         ids: list[int] = []
         for piece in pieces:
-            ids += [self.normal[piece][1]] if piece in self.normal else [self.single[b] for b in piece.encode()]
+            ids += [self.normal[piece]] if piece in self.normal else [self.single[b] for b in piece.encode()]
         return np.array(ids, np.int32).tobytes()
 
 

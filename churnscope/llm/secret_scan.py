@@ -51,6 +51,24 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     return docs.mapInArrow(_scan, _RESULT)
 
 
+def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """``documents`` with ``mask`` in place of every secret in ``text``; other columns stay as they are.
+
+    Overlapping secrets are masked together. A null text stays null.
+    """
+    text = F.pandas_udf(lambda texts: texts.map(lambda t: t if t is None else _masked(t, mask)), "string")
+    return documents.withColumn("text", text(F.col("text").cast("string")))
+
+
+def _masked(text: str, mask: str) -> str:
+    out, done = [], 0
+    for start, _, end in sorted(pattern_spans(text) + structure_spans(text)):
+        if start >= done:
+            out += [text[done:start], mask]
+        done = max(done, end)
+    return "".join(out) + text[done:]
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = PATTERN_KINDS + STRUCTURE_KINDS
     for batch in batches:

@@ -93,3 +93,29 @@ def window_hashes(words: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
             return out
         power = mixed(salted(power[:-span] * _MIX_2 + power[span:], 1))
         span *= 2
+
+
+#: Bytes of words in lower case; 0 for ASCII characters other than letters and digits, which part words.
+PLAIN = np.array([c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 0 for c in range(256)], np.uint64)
+
+_BASE = 0x5851F42D4C957F2D
+_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def plain_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of UTF-8 bytes start, and their hashes, regardless of case and punctuation.
+
+    All words at once: a word's hash is a polynomial of its bytes, summed up over the
+    powers of its place in ``data`` and divided by the power of its start.
+    """
+    if len(_POWERS[0]) < len(data):
+        for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
+            steps = np.full(max(len(data), 1 << 20), base, np.uint64)
+            steps[0] = 1
+            _POWERS[k] = np.cumprod(steps)
+    letters = PLAIN[data]
+    inside = letters > 0
+    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    if not len(starts):
+        return starts, np.empty(0, np.uint64)
+    return starts, mixed(np.add.reduceat(letters * _POWERS[0][: len(data)], starts) * _POWERS[1][starts])
