@@ -110,12 +110,15 @@ def _all(rule: list[Condition]) -> Column:
     return out
 
 
+def _number_below(thresholds: list[float], value: Column) -> Column:
+    return F.size(F.filter(F.array(*map(F.lit, thresholds)), lambda t: t < value))
+
+
 def _grown(rows: DataFrame, thresholds: dict[str, list[float]]) -> list[Condition]:
     """Add the condition with the highest information gain until only bad documents are covered."""
     rule: list[Condition] = []
-    before = None
     while len(rule) < CONDITIONS:
-        places = [F.struct(F.lit(m).alias("measure"), sum(((F.col(m) > t).cast("int") for t in thresholds[m]), F.lit(0)).alias("place")) for m in MEASURES]
+        places = [F.struct(F.lit(m).alias("measure"), _number_below(thresholds[m], F.col(m)).alias("place")) for m in MEASURES]
         counts = rows.where(_all(rule)).select("bad", F.inline(F.array(*places))).groupBy("measure", "place").agg(F.sum("bad").alias("bad"), F.count("*").alias("n")).collect()
         one = [r for r in counts if r.measure == next(iter(MEASURES))]
         bad, n = sum(r.bad for r in one), sum(r.n for r in one)
@@ -184,4 +187,6 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
     rows = documents.select(F.struct("*").alias("row"))
-    return judged(rows, F.col("row.text"), learn_rules(documents, labels)).where("kept").select("row.*")
+    # A column that changes from run to run keeps the filter above the statistics; pushed below, it would repeat them for each condition.
+    verdicts = judged(rows, F.col("row.text"), learn_rules(documents, labels)).select("row", "kept", F.monotonically_increasing_id().alias("place"))
+    return verdicts.where("kept and place >= 0").select("row.*")
