@@ -6,9 +6,9 @@ variance of a signature, and a set is done as soon as every slot holds a lower r
 the next one could bring.
 
 Documents whose signatures agree in a band are compared on their full shingle sets.
-Comparisons run in turns: at first each document of a band's bucket against the smallest
-one only, then all pairs of the bucket that earlier links haven't joined yet. A bucket of
-a million copies so costs a million comparisons, and no link between two groups is lost.
+Comparisons run in turns. While a bucket has many pairs, its documents are compared with a
+few of its own only, which joins most of a large group. Then follow all pairs of the
+bucket that earlier links haven't joined yet, so no link between two groups is lost.
 """
 
 from __future__ import annotations
@@ -28,6 +28,12 @@ from churnscope.plans.workspace import ensure_checkpoint_dir
 #: 40 bands of 6 slots miss a pair of similarity 0.8 once in 190,000 times.
 BANDS, ROWS = 40, 6
 
+#: Documents of a bucket that all others are compared with in one turn.
+PIVOTS = 4
+
+#: Pairs left, as a multiple of the entries in buckets, from which on all of them are compared.
+FEW = 2
+
 #: Elements whose permutations are held in memory at once.
 BLOCK = 60_000
 
@@ -61,28 +67,30 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
 
 def _linked(members: DataFrame, docs: DataFrame, overlap: Callable) -> DataFrame:
     """``node, root`` of all documents that confirmed pairs of the buckets join."""
-    links = tried = None
-    roots = members.sparkSession.createDataFrame([], "node long, root long")
+    session = members.sparkSession
+    roots = session.createDataFrame([], "node long, root long")
+    tried = links = session.createDataFrame([], "a long, b long")
+    few, turn, gained = FEW * members.count(), 0, True
     while True:
         now = members.join(roots, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
-        firsts = now.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("doc_id").alias("b")).where("low < high")
-        if tried is None:
-            pairs = now.join(firsts.select("bucket", "b"), "bucket").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
+        groups = now.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)).alias("ties")).where("ties > 0").checkpoint()
+        open_ = now.join(groups.select("bucket"), "bucket").checkpoint()
+        last = not gained or (groups.agg(F.sum("ties")).first()[0] or 0) <= 2 * few
+        if last:
+            others = open_.select("bucket", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
         else:
-            open_ = now.join(firsts.select("bucket"), "bucket")
-            other = open_.select("bucket", F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
-            pairs = open_.join(other, "bucket").where("doc_id > b and root <> root_b").select(F.col("doc_id").alias("a"), "b").distinct()
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        if pairs.isEmpty():
-            return roots
+            lowest = [F.min(F.struct(F.xxhash64("doc_id", F.lit(PIVOTS * turn + k)).alias("place"), F.col("doc_id").alias("other"), F.col("root").alias("other_root"))) for k in range(PIVOTS)]
+            others = open_.groupBy("bucket").agg(F.array(*lowest).alias("pivots")).select("bucket", F.inline("pivots")).drop("place")
+        pairs = open_.join(others, "bucket").where("root <> other_root").select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
+        pairs = pairs.join(tried, ["a", "b"], "left_anti").checkpoint()
         found = _confirmed(pairs, docs, overlap).checkpoint()
-        first, tried = tried is None, pairs if tried is None else tried.union(pairs)
-        links = found if links is None else links.union(found)
-        if not found.isEmpty():
+        gained = not found.isEmpty()
+        if gained:
+            links = links.union(found)
             roots = smallest_reachable(links)
-        if not first:
+        if last:
             return roots
+        tried, turn = tried.union(pairs), turn + 1
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, overlap: Callable) -> DataFrame:
