@@ -55,7 +55,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, label: str = "toxic
     context = documents.sparkSession.sparkContext
     trie = context.broadcast(build_trie(terms))
     rows = known.mapInArrow(_features(trie, "label"), "label long, features array<double>").collect()
-    weights = _fit(np.array([r.features for r in rows]).reshape(len(rows), -1), np.array([r.label for r in rows], float))
+    weights = _fit(np.array([r.features for r in rows]), np.array([r.label for r in rows], float))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = docs.mapInArrow(_features(trie, "doc_id"), "doc_id long, features array<double>")
     margin = sum((F.col("features")[k] * float(w) for k, w in enumerate(weights[1:])), F.lit(float(weights[0])))
