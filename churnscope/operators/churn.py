@@ -31,8 +31,9 @@ def _activity_cells(
 ) -> DataFrame:
     """``(kind, m, k)`` cells: live months (A), the churn month (C), and an input marker (E).
 
-    Two branches over the same lazy input. The live branch needs no plan-change
-    flag, so its join is pruned away; the churn branch filters to cancellations
+    Three branches over the same lazy input. The live branch needs no plan-change
+    flag, so its join is pruned away, and its time filter reaches the scan; the
+    churn branch filters to cancellations
     ending inside the window first, so Catalyst pushes that filter below the
     plan-change join into the scan and infers the matching range of start times
     on the lookup side -- only the window's cancellations are ever probed.
@@ -47,17 +48,16 @@ def _activity_cells(
         activity.live_months(win, include_paused),
         lambda m: F.struct(F.lit("A").alias("kind"), m.alias("m"), k.alias("k")),
     )
+    live_cells = rows.filter(win.may_be_live()).select(F.explode(live.cast(f"array<{cell}>")).alias("c")).select("c.kind", "c.m", "c.k")
     marker_key = k if keyed_marker else F.lit(None).cast("bigint")
-    marker = F.array(F.struct(F.lit("E").alias("kind"), F.lit(-1).alias("m"), marker_key.alias("k")))
-    live_cells = rows.select(
-        F.explode(F.concat(live.cast(f"array<{cell}>"), marker.cast(f"array<{cell}>"))).alias("c")
-    ).select("c.kind", "c.m", "c.k")
+    marker = rows.select(F.lit("E").alias("kind"), F.lit(-1).alias("m"), marker_key.alias("k"))
+    marker = marker.distinct() if keyed_marker else marker.limit(1)
     churn_cells = rows.filter(
         (F.col("status") == F.lit("cancelled")) & F.col("ended_at").isNotNull() & win.contains(F.col("ended_at"))
     ).filter(~F.col(FLAG)).select(
         F.lit("C").alias("kind"), mo.month_index(F.col("ended_at")).alias("m"), k.alias("k")
     )
-    return live_cells.unionByName(churn_cells)
+    return live_cells.unionByName(churn_cells).unionByName(marker)
 
 
 def distinct_count(col: str, sketch_lg_k: int | None = None) -> Column:

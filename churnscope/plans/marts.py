@@ -67,6 +67,9 @@ def build_churn_marts(
 ) -> DataFrame:
     """Rebuild the four marts under ``output`` for one ``as_of``; one row per mart with its row count.
 
+    ``<output>/<mart name>`` holds the rows of the newest build alone. It is replaced
+    once all four marts are built, so a build that stops before leaves the earlier
+    tables as they are. :func:`read_mart` also reads earlier builds.
     ``output`` defaults to a fresh folder under the shared checkpoint directory.
     With ``current`` the marts are built on the current state (see :func:`stage_tables`).
     """
@@ -84,12 +87,15 @@ def build_churn_marts(
     }
     counts = None
     for name in MARTS:
-        path = os.path.join(output, name, f"run={run}")
+        path = os.path.join(output, "builds", f"run={run}", name)
         marts[name].write.mode("overwrite").parquet(path)
         n = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("mart_name"), "row_count"
         )
         counts = n if counts is None else counts.unionByName(n)
+    for name in MARTS:  # all are built, so the published tables can be replaced
+        build = spark.read.parquet(os.path.join(output, "builds", f"run={run}", name))
+        build.write.mode("overwrite").parquet(os.path.join(output, name))
     marker = counts.select("mart_name", "row_count", F.lit(mo.micros_of(as_of)).alias("as_of_micros"))
     marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(output, "_runs", f"run={run}"))
     return read_run_marker(spark, output, run)
@@ -125,7 +131,7 @@ def read_run_marker(spark: SparkSession, output: str, run: str | None = None) ->
 def read_mart(spark: SparkSession, output: str, name: str, run: str | None = None) -> DataFrame:
     """A mart of the newest completed build (or of ``run``)."""
     run = run or latest_run(spark, output)
-    return spark.read.parquet(os.path.join(output, name, f"run={run}"))
+    return spark.read.parquet(os.path.join(output, "builds", f"run={run}", name))
 
 
 def read_staged(spark: SparkSession, output: str, name: str, run: str | None = None) -> DataFrame:

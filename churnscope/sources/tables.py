@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope import schemas
@@ -36,10 +37,17 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, location: str, with_changes: bool = True) -> BillingTables:
-    """Scan plans, accounts, subscriptions (and the change feed) under ``location``."""
+    """Scan plans, accounts, subscriptions (and the change feed, if there is one) under ``location``.
+
+    ``location`` may be in any file system that Spark reads.
+    """
     changes = None
-    if with_changes and os.path.exists(os.path.join(location, "subscription_changes.parquet")):
-        changes = read_table(spark, location, "subscription_changes")
+    if with_changes:
+        try:
+            changes = read_table(spark, location, "subscription_changes")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
     return BillingTables(
         plans=read_table(spark, location, "plans"),
         accounts=read_table(spark, location, "accounts"),

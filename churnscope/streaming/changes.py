@@ -188,11 +188,14 @@ def stream_current_monthly_churn(
     table_dir = os.path.join(output, "table")
     monthly_dir = os.path.join(output, "monthly")
 
+    published: list[int] = []
+
     def publish(batch_id: int) -> None:
         current = read_current_subscriptions(spark, snapshot, table_dir)
         clean = staging.clean_subscriptions(current, accounts, dedupe=False)
         table = churn.monthly_churn_rolling(clean, as_of, months)
         table.write.mode("overwrite").parquet(os.path.join(monthly_dir, f"batch={batch_id}"))
+        published.append(batch_id)
 
     query = start_change_stream(
         spark,
@@ -204,8 +207,9 @@ def stream_current_monthly_churn(
         on_batch=publish,
     )
     query.awaitTermination()
-    if not _exists(spark, monthly_dir):
-        publish(-1)
+    if not published:  # no new changes, but ``as_of`` or ``months`` may differ from the last call's
+        earlier = spark.read.parquet(monthly_dir).agg(F.max("batch")).first()[0] if _exists(spark, monthly_dir) else -1
+        publish(earlier)
     return latest_published_monthly(spark, output)
 
 

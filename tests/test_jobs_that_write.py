@@ -38,6 +38,7 @@ def test_marts_build_publish_and_test(spark, data_dir, scratch_dir):
     first = sorted(marts.read_mart(spark, scratch_dir, "mart_churn_by_plan").collect())
     marts.build_churn_marts(spark, location, scratch_dir)
     assert sorted(marts.read_mart(spark, scratch_dir, "mart_churn_by_plan").collect()) == first
+    assert sorted(spark.read.parquet(os.path.join(scratch_dir, "mart_churn_by_plan")).collect()) == first
     results = {r.test_name: r.failures for r in marts.test_churn_marts(spark, location, scratch_dir).collect()}
     assert len(results) == 31
     assert results["unique:clean_subscriptions.subscription_id"] == 0
@@ -116,3 +117,22 @@ def test_streamed_monthly_matches_current_state(spark, data_dir, scratch_dir):
     location = os.path.join(data_dir, "sf0.001")
     got = streaming.stream_current_monthly_churn(spark, location, scratch_dir).collect()
     assert got == jobs.current_monthly_churn(spark, location).collect()
+
+
+def test_stream_follows_a_changed_reporting_time(spark, data_dir, scratch_dir):
+    location = os.path.join(data_dir, "sf0.001")
+    streaming.stream_current_monthly_churn(spark, location, output=scratch_dir)
+    as_of = "2026-06-30 12:00:00"
+    again = streaming.stream_current_monthly_churn(spark, location, output=scratch_dir, as_of=as_of)
+    assert again.collect() == jobs.current_monthly_churn(spark, location, as_of=as_of).collect()
+
+
+def test_change_feed_loads_by_file_system_address(spark, data_dir):
+    plain = os.path.join(data_dir, "sf0.001")
+    rows = jobs.current_monthly_churn(spark, f"file://{plain}").collect()
+    assert rows == jobs.current_monthly_churn(spark, plain).collect()
+
+
+def test_monthly_churn_filters_reach_the_scan(spark, data_dir):
+    plan = jobs.monthly_churn(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert any("LessThan(started_at" in line for line in plan.splitlines() if "PushedFilters" in line)
