@@ -28,8 +28,8 @@ from churnscope.plans.workspace import ensure_checkpoint_dir
 #: 40 bands of 6 slots miss a pair of similarity 0.8 once in 190,000 times.
 BANDS, ROWS = 40, 6
 
-#: Documents of a bucket that all others are compared with in one turn.
-PIVOTS = 4
+#: Documents of a bucket that all others are compared with in one turn. One joins most of a group; more would carry more texts to it than needed.
+PIVOTS = 1
 
 #: Pairs left, as a multiple of the entries in buckets, from which on all of them are compared.
 FEW = 2
