@@ -6,13 +6,14 @@ variance of a signature, and a set is done as soon as every slot holds a lower r
 the next one could bring.
 
 Documents whose signatures agree in a band are compared on their full shingle sets.
-Comparisons run in turns. While a bucket has many pairs, its documents are compared with a
-few of its own only, which joins most of a large group. Then follow all pairs of the
-bucket that earlier links haven't joined yet, so no link between two groups is lost.
+First all documents of a bucket are compared with one of them, which joins most of a large
+group. What this leaves apart is compared in blocks of documents, whose rows hold only the
+links found, so no link between two groups is lost and pairs are never listed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,11 +29,11 @@ from churnscope.plans.workspace import ensure_checkpoint_dir
 #: 40 bands of 6 slots miss a pair of similarity 0.8 once in 190,000 times.
 BANDS, ROWS = 40, 6
 
-#: Documents of a bucket that all others are compared with in one turn. One joins most of a group; more would carry more texts to it than needed.
-PIVOTS = 1
+#: Pairs left for each entry in buckets, up to which they are compared in blocks; beyond, another turn with one document a bucket pays.
+MANY = 100
 
-#: Pairs left, as a multiple of the entries in buckets, from which on all of them are compared.
-FEW = 2
+#: Shingles, and 100 for each document, that a block holds about; and elements compared at once.
+BLOCK, COLUMNS = 40_000, 4096
 
 #: Elements whose permutations are held in memory at once.
 BLOCK = 60_000
@@ -55,42 +56,130 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = docs.mapInArrow(_sketch(shingle), "doc_id long, n_shingles long, set_key binary, bands array<long>").checkpoint()
     copies = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("copy_of"))
-    distinct = copies.join(sketches.select("doc_id", "bands"), F.col("copy_of") == F.col("doc_id"))
-    members = distinct.select("doc_id", F.explode("bands").alias("bucket"))
+    distinct = copies.join(sketches.select("doc_id", "n_shingles", "bands"), F.col("copy_of") == F.col("doc_id"))
+    members = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = members.join(shared, "bucket").checkpoint()
-    roots = _linked(members, docs, _overlap(shingle, percent))
+    roots = _linked(members, docs, shingle, percent)
     classes = copies.join(roots, F.col("copy_of") == F.col("node"), "left").select("set_key", F.coalesce("root", "copy_of").alias("component"))
     own = F.coalesce("component", "doc_id").alias("component_id")
     return sketches.join(classes, "set_key", "left").select("doc_id", "n_shingles", own).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _linked(members: DataFrame, docs: DataFrame, overlap: Callable) -> DataFrame:
+def _linked(members: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``node, root`` of all documents that confirmed pairs of the buckets join."""
     session = members.sparkSession
-    roots = session.createDataFrame([], "node long, root long")
-    tried = links = session.createDataFrame([], "a long, b long")
-    few, turn, gained = FEW * members.count(), 0, True
+    roots, links = session.createDataFrame([], "node long, root long"), session.createDataFrame([], "a long, b long")
+    most, turn, gained = MANY * members.count(), 0, True
     while True:
-        now = members.join(roots, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
-        groups = now.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)).alias("ties")).where("ties > 0").checkpoint()
-        open_ = now.join(groups.select("bucket"), "bucket").checkpoint()
-        last = not gained or (groups.agg(F.sum("ties")).first()[0] or 0) <= 2 * few
+        now = members.join(roots, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root"))
+        by_root = now.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+        pairs_left = ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")
+        groups = by_root.groupBy("bucket").agg(pairs_left, F.max_by("root", F.struct("n", "root")).alias("main")).where("pairs > 0").checkpoint()
+        left = groups.agg(F.sum("pairs")).first()[0]
+        if not left:
+            return roots
+        open_ = now.join(groups.select("bucket", "main"), "bucket").checkpoint()
+        last = turn > 0 and (left <= most or not gained)
         if last:
-            others = open_.select("bucket", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
+            found = _links_between_blocks(open_, docs, shingle, percent).checkpoint()
         else:
-            lowest = [F.min(F.struct(F.xxhash64("doc_id", F.lit(PIVOTS * turn + k)).alias("place"), F.col("doc_id").alias("other"), F.col("root").alias("other_root"))) for k in range(PIVOTS)]
-            others = open_.groupBy("bucket").agg(F.array(*lowest).alias("pivots")).select("bucket", F.inline("pivots")).drop("place")
-        pairs = open_.join(others, "bucket").where("root <> other_root").select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
-        pairs = pairs.join(tried, ["a", "b"], "left_anti").checkpoint()
-        found = _confirmed(pairs, docs, overlap).checkpoint()
+            pivot = F.min_by(F.struct(F.col("doc_id").alias("other"), F.col("root").alias("other_root")), F.xxhash64("doc_id", F.lit(turn)))
+            pivots = open_.groupBy("bucket").agg(pivot.alias("pivot")).select("bucket", "pivot.*")
+            pairs = open_.join(pivots, "bucket").where("root <> other_root").select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
+            found = _confirmed(pairs, docs, _overlap(shingle, percent)).checkpoint()
         gained = not found.isEmpty()
         if gained:
             links = links.union(found)
             roots = smallest_reachable(links)
         if last:
             return roots
-        tried, turn = tried.union(pairs), turn + 1
+        turn += 1
+
+
+def _links_between_blocks(entries: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that join documents of a bucket with different roots.
+
+    The documents of a bucket are dealt to blocks of bounded size, and each task row compares
+    two blocks, so neither a task nor a row grows with the bucket. Documents that have the
+    bucket's most frequent root are compared with the others only. Blocks hold sets of like
+    size, because sets whose sizes differ by more than ``percent`` allows can't be linked.
+    """
+    place = ["bucket", "joined", "level"]
+    level = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-6))
+    placed = entries.select("bucket", (F.col("root") == F.col("main")).alias("joined"), level.alias("level"), "doc_id", "root", "n_shingles")
+    loads = placed.groupBy(place).agg(F.ceil(F.sum(F.col("n_shingles") + 100) / BLOCK).alias("parts"))
+    near = loads.where("not joined").select("bucket", F.explode(F.sequence(F.col("level") - 1, F.col("level") + 1)).alias("level")).distinct()
+    loads = loads.join(near, ["bucket", "level"], "left_semi").checkpoint()
+
+    ids = loads.select(*place, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    first, second = (ids.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("joined", "level", "part"))) for side in "ab")
+    once = F.col("joined_b") | (F.struct("level_a", "part_a") <= F.struct("level_b", "part_b"))
+    meetings = first.where("not joined_a").join(second, "bucket").where((F.abs(F.col("level_a") - F.col("level_b")) <= 1) & once)
+
+    dealt = placed.join(loads, place).select(*place, F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), "doc_id", "root")
+    texts = docs.join(dealt.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = texts.mapInArrow(_sets(shingle), "doc_id long, hashes binary")
+    blocks = dealt.join(sets, "doc_id").groupBy(*place, "part").agg(F.collect_list(F.struct("doc_id", "root", "hashes")).alias("docs"))
+    for side in "ab":
+        named = blocks.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("joined", "level", "part")), F.col("docs").alias(f"docs_{side}"))
+        meetings = meetings.join(named, ["bucket", f"joined_{side}", f"level_{side}", f"part_{side}"])
+    return meetings.select("docs_a", "docs_b").mapInArrow(_links_of_blocks(percent), "a long, b long").distinct()
+
+
+def _sets(size: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = WordHashes()
+        for batch in batches:
+            sets = [_shingles(text, size, cache).tobytes() for text in utf8(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "hashes"])
+
+    return run
+
+
+def _links_of_blocks(percent: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in zip(batch.column("docs_a"), batch.column("docs_b")):
+                (ids_a, roots_a, sets_a), (ids_b, roots_b, sets_b) = _columns(a), _columns(b)
+                same = shared_elements(sets_a, sets_b)
+                sizes = np.add.outer([len(s) for s in sets_a], [len(s) for s in sets_b])
+                i, j = np.nonzero((100 * same >= percent * (sizes - same)) & (same > 0) & (roots_a[:, None] != roots_b))
+                # One link for each two roots joins as much as all of them.
+                _, one = np.unique(np.stack([roots_a[i], roots_b[j]]), axis=1, return_index=True)
+                ends = np.stack([ids_a[i[one]], ids_b[j[one]]])
+                yield pa.RecordBatch.from_arrays([pa.array(ends.max(axis=0)), pa.array(ends.min(axis=0))], names=["a", "b"])
+
+    return run
+
+
+def _columns(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    ids, roots, hashes = block.values.flatten()
+    return ids.to_numpy(), roots.to_numpy(), [np.frombuffer(x, np.uint64) for x in hashes.to_pylist()]
+
+
+def shared_elements(these: list[np.ndarray], those: list[np.ndarray]) -> np.ndarray:
+    """How many elements each of ``these`` sets shares with each of ``those``.
+
+    A product of membership matrices, some of the common elements at a time.
+    """
+    all_these, all_those = np.concatenate(these), np.concatenate(those)
+    common = np.intersect1d(all_these, all_those)
+    out = np.zeros((len(these), len(those)), np.int64)
+    sides = []
+    for sets, elements in ((these, all_these), (those, all_those)):
+        at = np.minimum(np.searchsorted(common, elements), max(len(common) - 1, 0))
+        known = common[at] == elements if len(common) else np.zeros(len(elements), bool)
+        sides.append((len(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])[known], at[known]))
+    for start in range(0, len(common), COLUMNS):
+        matrices = []
+        for n, owner, at in sides:
+            here = (at >= start) & (at < start + COLUMNS)
+            matrix = np.zeros((n, COLUMNS), np.float32)
+            matrix[owner[here], at[here] - start] = 1
+            matrices.append(matrix)
+        out += (matrices[0] @ matrices[1].T).astype(np.int64)
+    return out
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, overlap: Callable) -> DataFrame:

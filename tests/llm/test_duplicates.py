@@ -3,8 +3,10 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pytest
 from rows import ODD_TEXTS, documents, words
 
+from churnscope.llm import near_duplicates
 from churnscope.llm.components import smallest_reachable
 from churnscope.llm.near_duplicates import near_duplicate_groups, super_minhash
 from churnscope.llm.repeated_passages import remove_repeated_passages
@@ -38,7 +40,9 @@ def test_repeated_passages_equal_brute_force(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == expected
 
 
-def test_near_duplicate_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 400])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     texts = _corpus()
     sets = []
     for t in texts:
@@ -54,6 +58,15 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {k: (len(s), root[k], root[k] == k) for k, s in enumerate(sets)}
 
 
+def test_shared_elements_of_sets():
+    rng = random.Random(7)
+    sets = [{rng.randrange(9000) for _ in range(rng.choice([1, 50, 8000]))} for _ in range(12)]
+    arrays = [np.array(sorted(s), np.uint64) for s in sets]
+    assert near_duplicates.shared_elements(arrays[:5], arrays[5:]).tolist() == [[len(a & b) for b in sets[5:]] for a in sets[:5]]
+    apart = near_duplicates.shared_elements([np.array([1], np.uint64)], [np.array([2], np.uint64)])
+    assert apart.tolist() == [[0]]
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(0)
     a = np.unique(rng.integers(0, 2**63, 900, dtype=np.uint64))
