@@ -78,7 +78,7 @@ def _linked(members: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
         groups = by_root.groupBy("bucket").agg(pairs_left, F.max_by("root", F.struct("n", "root")).alias("main")).where("pairs > 0").checkpoint()
         left = groups.agg(F.sum("pairs")).first()[0]
         if not left:
-            return roots
+            return smallest_reachable(links)
         open_ = now.join(groups.select("bucket", "main"), "bucket").checkpoint()
         last = turn > 0 and (left <= most or not gained)
         if last:
@@ -89,9 +89,10 @@ def _linked(members: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
             pairs = open_.join(pivots, "bucket").where("root <> other_root").select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
             found = _confirmed(pairs, docs, _overlap(shingle, percent)).checkpoint()
         gained = not found.isEmpty()
-        if gained:
+        if gained or last:
             links = links.union(found)
-            roots = smallest_reachable(links)
+            # Until the end, roots only spare comparisons; one turn finds most of them.
+            roots = smallest_reachable(links, None if last else 1)
         if last:
             return roots
         turn += 1
