@@ -16,7 +16,7 @@ into stored state batch by batch (see :mod:`churnscope.streaming.changes`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope import schemas
@@ -77,3 +77,19 @@ def merge_subscription_changes(subscriptions: DataFrame, changes: DataFrame) ->
         feed_versions(changes)
     )
     return current_rows(latest_versions(versions))
+
+
+def subscription_history(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every subscription with the period in which it was the current one.
+
+    Of versions with the same date the greatest counts, as in the merge. A delete ends the
+    period before it and has no row of its own.
+    """
+    versions = snapshot_versions(subscriptions).unionByName(feed_versions(changes))
+    dated = versions.groupBy("subscription_id", F.col("v.at").alias("valid_from")).agg(F.max("v").alias("v"))
+    later = F.lead("valid_from").over(Window.partitionBy("subscription_id").orderBy("valid_from"))
+    return (
+        dated.withColumn("valid_to", later)
+        .filter(F.col("v.op") != F.lit("delete"))
+        .select("subscription_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_FIELDS[1:]], "valid_from", "valid_to")
+    )

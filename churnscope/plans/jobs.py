@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnscope import schemas
 from churnscope.functions import months as mo
-from churnscope.operators import activity, changes, churn, hierarchy, overlaps, quality, ranking, reports, staging
+from churnscope.operators import activity, changes, churn, customers, hierarchy, movements, overlaps, quality, ranking, reports, staging
 from churnscope.plans.workspace import ensure_checkpoint_dir, fresh_dir
 from churnscope.sources.tables import BillingTables, load_tables
 
@@ -167,6 +167,30 @@ def mrr_churn_by_plan(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF
     return churn.mrr_churn_by_plan(_all_with_plan(t), as_of, months, customers=_customers(t))
 
 
+def churn_by_parent_plan(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    """``mrr_churn_by_plan`` with an account's parent, where it has one, as the customer."""
+    t = _tables(spark, location)
+    by_customer = _clean(t, customer_key=True).drop("account_id").withColumnRenamed("customer_id", "account_id")
+    return churn.mrr_churn_by_plan(staging.subscriptions_with_plan(by_customer, t.plans), as_of, months)
+
+
+def mrr_movements(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    return movements.mrr_movements(_with_plan(_tables(spark, location)), as_of, months)
+
+
+def plan_change_flows(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    return movements.plan_change_flows(_with_plan(_tables(spark, location)), as_of, months)
+
+
+def cohort_retention(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF) -> DataFrame:
+    return customers.cohort_retention(_clean(_tables(spark, location), dedupe=False), as_of)
+
+
+def winback_list(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF) -> DataFrame:
+    t = _tables(spark, location)
+    return customers.winback_list(_clean(t), staging.clean_accounts(t.accounts), staging.plan_catalog(t.plans), as_of)
+
+
 def churn_by_tier(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 6) -> DataFrame:
     t = _tables(spark, location)
     return churn.churn_by_tier(_all_with_plan(t), as_of, months, customers=_customers(t))
@@ -209,6 +233,11 @@ def cancellation_breakdown(spark: SparkSession, location: str) -> DataFrame:
 # --- current state from the change feed ------------------------------------------------
 
 
+def subscription_history(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return changes.subscription_history(t.subscriptions, t.subscription_changes)
+
+
 def merge_subscription_changes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Apply the change feed and write the current subscriptions table to ``output``.
 
