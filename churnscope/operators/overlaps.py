@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions import months as mo
+from churnscope.operators.ranking import number_within_groups
 
 OVERLAP_COLUMNS = [
     "account_id",
@@ -126,3 +127,20 @@ def subscription_overlaps(
             F.timestamp_micros(F.when(a_low, F.col("s_b")).otherwise(F.col("s_a"))).alias("started_2"),
         ]
     return pairs.select(*out)
+
+
+def overlap_pair_counts(clean: DataFrame, as_of=mo.DEFAULT_AS_OF, customers: DataFrame | None = None) -> DataFrame:
+    """``account_id, pairs``: how many pairs ``subscription_overlaps`` has, without building them.
+
+    Of an account's n (n - 1) / 2 pairs, those don't overlap in which one row ends by the
+    time the other starts. With starts and ends in one order, ends first at equal times, a
+    start's number is its rank among the starts plus the ends before it. The ranks sum up to
+    n (n + 1) / 2, so the sum of the numbers tells the pairs apart.
+    """
+    end = F.coalesce("ended_at", mo.instant_lit(as_of))
+    rows = clean.select("account_id", "subscription_id", F.col("started_at").alias("s"), end.alias("e")).filter("s < e").distinct()
+    moments = rows.select("account_id", F.inline(F.array(F.struct(F.col("s").alias("at"), F.lit(1).alias("starts")), F.struct(F.col("e").alias("at"), F.lit(0).alias("starts")))))
+    numbered = number_within_groups(moments, "account_id", "at", [F.col("at").asc(), F.col("starts").asc()], name="place", keep_groups=customers)
+    n, places = F.count("*").cast("decimal(19,0)"), F.sum(F.col("place").cast("decimal(19,0)"))
+    # n (n - 1) / 2 - (places - n (n + 1) / 2)
+    return numbered.filter("starts = 1").groupBy("account_id").agg((n * n - places).cast("bigint").alias("pairs"))

@@ -70,9 +70,9 @@ def check_internal_leakage(staged: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def check_overlaps(overlaps: DataFrame) -> DataFrame:
-    """Number of overlapping subscription pairs; WARN if any."""
-    return overlaps.agg(F.count(F.lit(1)).alias("overlap_pair_count")).select(
+def check_overlaps(pair_counts: DataFrame) -> DataFrame:
+    """Number of overlapping subscription pairs, from the ``pairs`` of each account; WARN if any."""
+    return pair_counts.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("overlap_pair_count")).select(
         F.lit("subscription_overlaps").alias("check_name"),
         "overlap_pair_count",
         _verdict(F.col("overlap_pair_count"), "WARN").alias("result"),

@@ -355,7 +355,7 @@ def check_internal_leakage(spark: SparkSession, location: str) -> DataFrame:
 
 def check_overlaps(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, location)
-    return quality.check_overlaps(overlaps.subscription_overlaps(_flagged(t), as_of, customers=_customers(t)))
+    return quality.check_overlaps(overlaps.overlap_pair_counts(_flagged(t), as_of, customers=_customers(t)))
 
 
 def check_churn_anomalies(
@@ -424,7 +424,7 @@ def scorecard_for(t: BillingTables, clean: DataFrame, as_of=mo.DEFAULT_AS_OF, mo
     monthly = churn.monthly_churn(clean, as_of, months)
     return quality.quality_scorecard(
         quality.check_internal_leakage(clean, t.accounts),
-        quality.check_overlaps(overlaps.subscription_overlaps(clean, as_of)),
+        quality.check_overlaps(overlaps.overlap_pair_counts(clean, as_of)),
         quality.check_missing_end(clean),
         quality.check_churn_anomalies(monthly),
         reports.contamination_share(churn.cancellation_breakdown(clean)),

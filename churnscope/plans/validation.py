@@ -36,7 +36,7 @@ def validation_checks(
     """
     contamination = quality.check_contamination(clean)
     leakage = quality.check_internal_leakage(clean, accounts)
-    pairs = quality.check_overlaps(overlaps.subscription_overlaps(clean, as_of))
+    pairs = quality.check_overlaps(overlaps.overlap_pair_counts(clean, as_of))
     anomalies = quality.check_churn_anomalies(churn.monthly_churn(clean, as_of, months), threshold_pct).agg(
         F.count_if(F.col("result") == "WARN").alias("warned")
     )

@@ -115,7 +115,7 @@ def test_reports_and_checks(spark, clean, tables):
     assert (growth.first_active, growth.last_active, growth.growth_pct) == (9, 7, -22)
     assert quality.check_contamination(clean).first().pct_false_churn == D("16.67")
     assert quality.check_internal_leakage(clean, tables.accounts).first().result == "PASS"
-    assert quality.check_overlaps(overlaps.subscription_overlaps(clean, fx.AS_OF)).first().overlap_pair_count == 3
+    assert quality.check_overlaps(overlaps.overlap_pair_counts(clean, fx.AS_OF)).first().overlap_pair_count == 3
     anomalies = quality.check_churn_anomalies(monthly).collect()
     assert len(anomalies) == 5
     assert sorted(r.month_start.strftime("%Y-%m") for r in anomalies if r.result == "WARN") == ["2024-04", "2024-05"]
