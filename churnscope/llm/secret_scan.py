@@ -29,8 +29,12 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
-#: Base64 of a sequence whose length takes two bytes or more, or of an SSH key's first field.
-_BASE64_KEY = re.compile(r"(?:MII[A-Za-z0-9+/]|MIG[A-Za-z0-9+/]|MHc|MFk|AAAA[A-E]3NzaC)[A-Za-z0-9+/]{40,}={0,2}")
+_HEX_KEY = re.compile(r"[0-9A-Fa-f]{80,}")
+#: Base64 of an SSH key's first field.
+_SSH_KEY = re.compile(r"AAAA[A-E]3NzaC[A-Za-z0-9+/]{40,}={0,2}")
+#: Where base64 of a sequence may start, within other letters only if its length takes two bytes or more; or of OpenSSH's format string.
+_BASE64_KEY = re.compile(r"(?:(?:(?<![A-Za-z0-9+])|(?<=\\[nr]))M[A-I]|MII|MIG|MHc|MFk)(?=[A-Za-z0-9+/]{51})|b3BlbnNzaC1rZXktdjE")
+_BASE64_LINES = re.compile(r"[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*")
 
 #: Tags of the fields that key encodings consist of: integer, bit string, octet string, null, object id, sequence, set, and explicit parts 0 and 1.
 _KEY_TAGS = frozenset((0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0x31, 0xA0, 0xA1))
@@ -102,8 +106,10 @@ def structure_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of signed tokens and keys whose decoded form is sound."""
     found = [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])] if "eyJ" in text else []
     keys = [(m.start(), m.end()) for m in _ARMOUR.finditer(text) if is_key(_decoded(re.sub(r"\s", "", m[2])))] if "-----BEGIN" in text else []
-    keys += [(m.start(), m.end()) for m in _BASE64_KEY.finditer(text) if is_key(_decoded(m[0]))]
-    keys += [(m.start(), m.end()) for m in _HEX.finditer(text) if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))]
+    if max(map(len, text.split()), default=0) >= 50:  # no key has shorter lines
+        keys += [(m.start(), m.end()) for m in _SSH_KEY.finditer(text) if is_key(_decoded(m[0]))]
+        keys += _base64_keys(text)
+        keys += [(m.start(), m.end()) for p in (_HEX, _HEX_KEY) for m in p.finditer(text) if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))]
     end = -1
     for lo, hi in sorted(keys):
         if lo >= end:
@@ -112,6 +118,49 @@ def structure_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _base64_keys(text: str) -> list[tuple[int, int]]:
+    """Start and end of keys in base64, also over several lines. Their own lengths tell where they end."""
+    found, done = [], 0
+    for m in _BASE64_KEY.finditer(text):
+        start = m.start()
+        if start < done:
+            continue
+        if m[0][0] == "M":
+            size = _sequence_size(_decoded(text[start : start + 8]))
+        else:
+            lines = re.sub(r"\s", "", _BASE64_LINES.match(text, start)[0])
+            size = _openssh_size(_decoded(lines[: len(lines) // 4 * 4]))
+        n = -(-size * 4 // 3)
+        if n > len(text) - start:
+            continue
+        lines = _BASE64_LINES.match(text, start, start + n + n // 8 + 2)[0]
+        places = [k for k, c in enumerate(lines) if c not in "\r\n"][:n]
+        if len(places) == n and is_key(_decoded("".join(lines[k] for k in places))):
+            done = start + places[-1] + 1
+            done += len(re.match("={0,2}", text[done : done + 2])[0])
+            found.append((start, done))
+    return found
+
+
+def _sequence_size(head: bytes) -> int:
+    """Bytes of a sequence by its first ones."""
+    more = head[1] & 0x7F if head[1] >= 0x80 else 0
+    return 2 + more + (int.from_bytes(head[2 : 2 + more], "big") if more else head[1])
+
+
+def _openssh_size(data: bytes) -> int:
+    """Bytes of an OpenSSH private key: three fields, the number of public keys, these, and the private part. All there is if it's cut off."""
+    at, left = 15, 3
+    counted = False
+    while left and at + 4 <= len(data):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+        left -= 1
+        if not left and not counted:
+            left, counted = int.from_bytes(data[at : at + 4], "big") + 1, True
+            at += 4
+    return len(data) if left or at > len(data) else at
+
+
 def _decoded(text: str) -> bytes:
     """Base64 of either alphabet, with or without padding; nothing if it isn't any."""
     text = text.rstrip("=").replace("-", "+").replace("_", "/")
