@@ -55,7 +55,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, label: str = "toxic
     context = documents.sparkSession.sparkContext
     trie = context.broadcast(build_trie(terms))
     rows = known.mapInArrow(_features(trie, "label"), "label long, features array<double>").collect()
-    weights = _fit(np.array([r.features for r in rows]), np.array([r.label for r in rows], float))
+    weights = _fit(*_with_misspelled(np.array([r.features for r in rows]), np.array([r.label for r in rows], float)))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = docs.mapInArrow(_features(trie, "doc_id"), "doc_id long, features array<double>")
     margin = sum((F.col("features")[k] * float(w) for k, w in enumerate(weights[1:])), F.lit(float(weights[0])))
@@ -134,12 +134,14 @@ class _Kinds(dict):
 
     def __init__(self, trie: dict):
         super().__init__()
-        self.trie, terms, stack = trie, [], [trie]
+        terms, stack = [], [trie]
         while stack:
             for key, child in stack.pop().items():
                 terms.append(child) if not key else stack.append(child)
         self.terms = set(terms)
-        self.heads, self.tails = {t[:2] for t in terms}, {t[-2:] for t in terms}  # one edit leaves one end as it is
+        long = [t for t in terms if len(t) >= FUZZY_LENGTH]
+        self.long = build_trie(long)
+        self.heads, self.tails = {t[:2] for t in long}, {t[-2:] for t in long}  # one edit leaves one end as it is
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
@@ -147,11 +149,10 @@ class _Kinds(dict):
         plain, kind = _plain(word), 0
         if plain in self.terms:
             kind = EXACT
-        elif len(plain) >= FUZZY_LENGTH and (plain[:2] in self.heads or plain[-2:] in self.tails) and len(plain) < 60:
-            near = nearest_term(plain, self.trie)
-            kind = NEARLY if near and len(near[0]) > FUZZY_LENGTH else 0
         elif plain in REPORTING:
             kind = REPORTS
+        elif FUZZY_LENGTH - 1 <= len(plain) < 60 and (plain[:2] in self.heads or plain[-2:] in self.tails):
+            kind = NEARLY if nearest_term(plain, self.long) else 0
         if not word.isalnum() and _MARKS.search(word.decode("utf-8", "replace")):
             kind |= MARKED
         self[word] = kind
@@ -187,6 +188,20 @@ def _features(trie, key: str) -> Callable:
     return run
 
 
+def _with_misspelled(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows, and those with terms once more as if these were misspelled.
+
+    Labelled texts may hold few misspelled terms, but many ordinary words that resemble one.
+    """
+    if not len(labels):
+        return features, labels
+    known = features[:, 0] > 0
+    more = features[known]
+    more[:, 2] = np.log1p(np.expm1(more[:, 0]) + np.expm1(more[:, 2]))
+    more[:, [0, 1, 5]] = 0
+    return np.vstack([features, more]), np.concatenate([labels, labels[known]])
+
+
 def _fit(features: np.ndarray, labels: np.ndarray, ridge: float = 0.05) -> np.ndarray:
     """Weights of a logistic regression, intercept first, by Newton's method. The plain count of hits isn't used."""
     if not len(labels):

@@ -41,6 +41,15 @@ def test_nearest_term():
     assert nearest_term("stpd", trie) is None
 
 
+def test_misspelled_terms_of_five_letters_count(spark, tables):
+    docs, labels, _ = tables
+    # invented insults, spelled right and wrong
+    texts = ["you are an idiot and a moron", "you are an idi0t and a morron", "you are an idot and a m0ron", "you are a friend and a neighbour"]
+    rows = toxicity_scores(docs.select("doc_id", "text").union(documents(spark, texts, -4).select("doc_id", "text")), labels).where("doc_id < 0").orderBy("doc_id").collect()
+    assert [r.n_terms for r in rows] == [2, 2, 2, 0]
+    assert rows[1].score > rows[3].score and rows[2].score > rows[3].score
+
+
 def test_statistics_and_kept_documents(spark, tables):
     labels = tables[1]
     texts = ODD_TEXTS + ["a b c a b c", "x\n x \nx\n\n", "  a\x0bb c", "a a a a"]
