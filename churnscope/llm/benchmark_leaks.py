@@ -66,20 +66,29 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, alike: float = 0
 
 
 def _term_weights(docs: DataFrame) -> np.ndarray:
-    """Logarithms of how rare each term is among all words of the corpus; 0 for common ones.
+    """Logarithms of how rare each term is among all words of the corpus's distinct texts; 0 for common ones.
 
     In windows this short, a term's occurrences are as good as the windows that hold it.
+    Copies don't count, or an item in a text with many copies would have no telling word.
     """
 
+    def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            new = [k not in seen and not seen.add(k) for k in batch.column("key").to_pylist()]
+            yield batch.filter(pa.array(new, pa.bool_()))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(TERMS, np.int64)
-        for batch in batches:
+        for batch in once(batches):
             for data, _ in _blocks(batch):
                 total += np.bincount(_terms(plain_words(data)[1]), minlength=TERMS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["term", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    # each task drops its own copies first, so that few of a text meet in one task
+    texts = docs.select(F.xxhash64("text").alias("key"), "text").mapInArrow(once, "key long, text string").repartition("key")
+    counts = texts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     seen = np.zeros(TERMS)
     seen[counts.column("term").to_numpy()] = counts.column("n").to_numpy()
     share = (seen + 1) / (seen.sum() + TERMS)

@@ -1,11 +1,12 @@
 """Classifiers and rules on labelled documents of the test tables, measured on held-out ones."""
 
 import os
+import random
 import re
 from collections import Counter
 
 import pytest
-from rows import ODD_TEXTS, documents
+from rows import ODD_TEXTS, documents, words
 
 from churnscope.llm.benchmark_leaks import benchmark_leaks, common_length
 from churnscope.llm.quality_rules import judge_quality, keep_good
@@ -80,6 +81,15 @@ def test_planted_items_are_found(spark, tables):
     assert not [x for x in found if x[0] < 0]
 
 
+def test_items_in_many_copies_are_found(spark):
+    rng = random.Random(5)
+    item = " ".join(f"{w}{k}" for k, w in enumerate(words(rng, 40)))
+    others = [" ".join(f"{w}{rng.randrange(900)}" for w in words(rng, 60)) for _ in range(400)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = benchmark_leaks(documents(spark, [f"Before it. {item} After it."] * 3000 + others), benchmark)
+    assert sorted(r.doc_id for r in found.collect()) == list(range(3000))
+
+
 def test_common_length():
     import numpy as np
 
