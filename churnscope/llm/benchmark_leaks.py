@@ -48,7 +48,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, alike: float = 0
     ``documents`` needs ``doc_id`` (integer) and ``text``, ``benchmark`` needs ``item_id``
     (integer) and ``text``; other columns are ignored. ``alike`` is the least cosine, as a share
     of what the passage itself reaches. An item is contained if a document has, in order, the
-    share ``verbatim`` of its telling words, or the share ``reworded`` and its answer.
+    share ``verbatim`` of its telling words or of those of one of its passages, or the share
+    ``reworded`` and its answer.
 
     Returns ``doc_id, item_id, similarity, overlap, has_answer``, a row for each pair. Null and
     empty texts, and items without a telling word, match nothing. Repeated items are all listed.
@@ -115,15 +116,15 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[tuple[int,
 
 def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray, alike: float, verbatim: float, reworded: float) -> DataFrame:
     context = docs.sparkSession.sparkContext
-    passages = items.mapInArrow(_passages(context.broadcast(weights)), "item_id long, words binary, answer binary, terms binary").checkpoint()
+    passages = items.mapInArrow(_passages(context.broadcast(weights)), "item_id long, words binary, answer binary, part binary, terms binary").checkpoint()
     used = np.unique(np.concatenate([np.empty(0, np.int64), *(np.frombuffer(r.terms, np.int64) for r in passages.select("terms").collect())]))
     place = np.full(TERMS, -1, np.int32)
     place[used] = np.arange(len(used))
     shared = context.broadcast((weights, place))
     space = _latent_space(passages, shared, len(used))
-    known = [(r.item_id, r.words, r.answer, r.terms) for r in passages.collect()]
+    known = [(r.item_id, r.words, r.answer, r.part, r.terms) for r in passages.collect()]
     vectors = np.array([_row(t, weights) @ space[place[np.frombuffer(t, np.int64)]] for *_, t in known], np.float32).reshape(len(known), space.shape[1])
-    model = context.broadcast((weights, place, space, vectors, [k[:3] for k in known], alike, verbatim, reworded))
+    model = context.broadcast((weights, place, space, vectors, [k[:4] for k in known], alike, verbatim, reworded))
     return docs.mapInArrow(_matches(model), "doc_id long, item_id long, similarity double, overlap double, has_answer boolean")
 
 
@@ -140,8 +141,8 @@ def _passages(weights) -> Callable:
                 for lo in range(0, max(1, len(words) - WINDOW // 2), WINDOW // 2):
                     part = words[lo : lo + WINDOW][telling[lo : lo + WINDOW]]
                     if len(part):
-                        rows.append((item_id, words[telling].tobytes(), answer[weights.value[_terms(answer)] > 0].tobytes(), np.unique(_terms(part)).tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i in range(4)], names=["item_id", "words", "answer", "terms"])
+                        rows.append((item_id, words[telling].tobytes(), answer[weights.value[_terms(answer)] > 0].tobytes(), part.tobytes(), np.unique(_terms(part)).tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i in range(5)], names=["item_id", "words", "answer", "part", "terms"])
 
     return run
 
@@ -203,7 +204,7 @@ def _matches(model) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, place, space, vectors, items, alike, verbatim, reworded = model.value
-        items = [(i, np.frombuffer(w, np.uint64), np.frombuffer(a, np.uint64)) for i, w, a in items]
+        items = [(i, *(np.frombuffer(x, np.uint64) for x in parts)) for i, *parts in items]
         reach = np.linalg.norm(vectors, axis=1)
         unit = vectors / np.maximum(reach, 1e-9)[:, None]
         for batch in batches:
@@ -233,13 +234,14 @@ def _matches(model) -> Callable:
                 telling = weights[terms] > 0
                 for w, k in zip(*np.nonzero(likeness >= alike * reach)):
                     text = int(np.searchsorted(offset, near[w], "right")) - 1
-                    item_id, item, answer = items[k]
+                    item_id, item, answer, part = items[k]
                     at = firsts[text] + (near[w] - offset[text]) * half
                     lo, hi = max(firsts[text], at - 2 * len(item)), min(ends[text], at + WINDOW + 2 * len(item))
                     around = words[lo:hi][telling[lo:hi]]
                     overlap = common_length(item, around) / len(item)
                     answered = bool(len(answer)) and common_length(answer, around) == len(answer)
-                    if overlap >= verbatim or overlap >= reworded and answered:
+                    lo, hi = max(firsts[text], at - half), min(ends[text], at + WINDOW + half)
+                    if overlap >= verbatim or overlap >= reworded and answered or common_length(part, words[lo:hi]) >= verbatim * len(part):
                         key = (text, int(k))
                         best[key] = max(best.get(key, (0.0, 0.0, False)), (float(likeness[w, k]), overlap, answered))
                 rows += [(texts[text][0], items[k][0], *values) for (text, k), values in best.items()]

@@ -90,6 +90,14 @@ def test_items_in_many_copies_are_found(spark):
     assert sorted(r.doc_id for r in found.collect()) == list(range(3000))
 
 
+def test_excerpts_of_items_are_found(spark):
+    rng = random.Random(6)
+    item, *others = ([f"{w}{rng.randrange(900)}" for w in words(rng, 150)] for _ in range(50))
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    texts = [" ".join(others[0] + item[20:75] + others[1]), *map(" ".join, others[2:])]
+    assert [r.doc_id for r in benchmark_leaks(documents(spark, texts), benchmark).collect()] == [0]
+
+
 def test_common_length():
     import numpy as np
 
