@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.text import plain_words, utf8
+from churnscope.llm.text import map_texts, plain_words, utf8
 from churnscope.plans.workspace import ensure_checkpoint_dir
 
 #: Hashed terms. The corpus's term weights and the latent space are vectors of this length at most.
@@ -88,8 +88,8 @@ def _term_weights(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["term", "n"])
 
     # each task drops its own copies first, so that few of a text meet in one task
-    texts = docs.select(F.xxhash64("text").alias("key"), "text").mapInArrow(once, "key long, text string").repartition("key")
-    counts = texts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    texts = map_texts(docs.select(F.xxhash64("text").alias("key"), "text"), once, "key long, text string").repartition("key")
+    counts = map_texts(texts, count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     seen = np.zeros(TERMS)
     seen[counts.column("term").to_numpy()] = counts.column("n").to_numpy()
     share = (seen + 1) / (seen.sum() + TERMS)
@@ -116,7 +116,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[tuple[int,
 
 def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray, alike: float, verbatim: float, reworded: float) -> DataFrame:
     context = docs.sparkSession.sparkContext
-    passages = items.mapInArrow(_passages(context.broadcast(weights)), "item_id long, words binary, answer binary, part binary, terms binary").checkpoint()
+    passages = map_texts(items, _passages(context.broadcast(weights)), "item_id long, words binary, answer binary, part binary, terms binary").checkpoint()
     used = np.unique(np.concatenate([np.empty(0, np.int64), *(np.frombuffer(r.terms, np.int64) for r in passages.select("terms").collect())]))
     place = np.full(TERMS, -1, np.int32)
     place[used] = np.arange(len(used))
@@ -125,7 +125,7 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray, alike: float
     known = [(r.item_id, r.words, r.answer, r.part, r.terms) for r in passages.collect()]
     vectors = np.array([_row(t, weights) @ space[place[np.frombuffer(t, np.int64)]] for *_, t in known], np.float32).reshape(len(known), space.shape[1])
     model = context.broadcast((weights, place, space, vectors, [k[:4] for k in known], alike, verbatim, reworded))
-    return docs.mapInArrow(_matches(model), "doc_id long, item_id long, similarity double, overlap double, has_answer boolean")
+    return map_texts(docs, _matches(model), "doc_id long, item_id long, similarity double, overlap double, has_answer boolean")
 
 
 def _passages(weights) -> Callable:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.components import smallest_reachable
-from churnscope.llm.text import WordHashes, mixed, salted, utf8, window_hashes
+from churnscope.llm.text import WordHashes, map_texts, mixed, salted, utf8, window_hashes
 from churnscope.plans.workspace import ensure_checkpoint_dir
 
 #: 40 bands of 6 slots miss a pair of similarity 0.8 once in 190,000 times.
@@ -36,7 +36,7 @@ MANY = 100
 BLOCK, COLUMNS = 40_000, 4096
 
 #: Elements whose permutations are held in memory at once.
-BLOCK = 60_000
+ELEMENTS = 60_000
 
 _ASCII_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -54,7 +54,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     """
     ensure_checkpoint_dir(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = docs.mapInArrow(_sketch(shingle), "doc_id long, n_shingles long, set_key binary, bands array<long>").checkpoint()
+    sketches = map_texts(docs, _sketch(shingle), "doc_id long, n_shingles long, set_key binary, bands array<long>").checkpoint()
     copies = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("copy_of"))
     distinct = copies.join(sketches.select("doc_id", "n_shingles", "bands"), F.col("copy_of") == F.col("doc_id"))
     members = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
@@ -120,12 +120,12 @@ def _links_between_blocks(entries: DataFrame, docs: DataFrame, shingle: int, per
 
     dealt = placed.join(loads, place).select(*place, F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), "doc_id", "root")
     texts = docs.join(dealt.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = texts.mapInArrow(_sets(shingle), "doc_id long, hashes binary")
+    sets = map_texts(texts, _sets(shingle), "doc_id long, hashes binary")
     blocks = dealt.join(sets, "doc_id").groupBy(*place, "part").agg(F.collect_list(F.struct("doc_id", "root", "hashes")).alias("docs"))
     for side in "ab":
         named = blocks.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("joined", "level", "part")), F.col("docs").alias(f"docs_{side}"))
         meetings = meetings.join(named, ["bucket", f"joined_{side}", f"level_{side}", f"part_{side}"])
-    return meetings.select("docs_a", "docs_b").mapInArrow(_links_of_blocks(percent), "a long, b long").distinct()
+    return map_texts(meetings.select("docs_a", "docs_b"), _links_of_blocks(percent), "a long, b long").distinct()
 
 
 def _sets(size: int) -> Callable:
@@ -189,7 +189,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, overlap: Callable) -> DataFram
     texts = docs.join(needed, "doc_id", "left_semi")
     with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(overlap, "a long, b long")
+    return map_texts(both.select("a", "b", "text_a", "text_b"), overlap, "a long, b long")
 
 
 def _shingles(text: bytes, size: int, cache: WordHashes) -> np.ndarray:
@@ -231,7 +231,7 @@ def _sketch(size: int) -> Callable:
                 if len(s):
                     waiting.append(k)
                     held += len(s)
-                if waiting and (held >= BLOCK or k == len(sets) - 1):
+                if waiting and (held >= ELEMENTS or k == len(sets) - 1):
                     bands[waiting] = band_keys(super_minhash([sets[i] for i in waiting], BANDS * ROWS))
                     waiting, held = [], 0
             if waiting:

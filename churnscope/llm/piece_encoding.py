@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.text import CACHED_WORDS
+from churnscope.llm.text import Remembered, map_texts
 
 SPACE = "▁"
 
@@ -65,12 +65,12 @@ def encode_pieces(documents: DataFrame, vocabulary: Broadcast, chunk: int = CHUN
     text = F.col("text").cast("string")
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.sha2(text, 256).alias("text_sha256"))
     long = F.coalesce(F.length("text") > chunk, F.lit(False))
-    whole = docs.where(~long).mapInArrow(_whole(vocabulary), f"doc_id long, {_PIECES}, text_sha256 string")
+    whole = map_texts(docs.where(~long), _whole(vocabulary), f"doc_id long, {_PIECES}, text_sha256 string")
 
-    parts = docs.where(long).select("text", "text_sha256").mapInArrow(_split(chunk), "text_sha256 string, part int, parts int, before string, body string, after string")
+    parts = map_texts(docs.where(long).select("text", "text_sha256"), _split(chunk), "text_sha256 string, part int, parts int, before string, body string, after string")
     parts = parts.repartition("text_sha256", "part").dropDuplicates(["text_sha256", "part"])
-    states = parts.mapInArrow(_transfers(vocabulary), "text_sha256 string, part int, froms array<int>, tos array<int>").groupBy("text_sha256").applyInArrow(_chained, "text_sha256 string, part int, entry int, exit int")
-    traced = parts.join(states, ["text_sha256", "part"]).mapInArrow(_traced(vocabulary), f"text_sha256 string, part int, {_PIECES}")
+    states = map_texts(parts, _transfers(vocabulary), "text_sha256 string, part int, froms array<int>, tos array<int>").groupBy("text_sha256").applyInArrow(_chained, "text_sha256 string, part int, entry int, exit int")
+    traced = map_texts(parts.join(states, ["text_sha256", "part"]), _traced(vocabulary), f"text_sha256 string, part int, {_PIECES}")
     joined = traced.groupBy("text_sha256").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("part", "pieces"))), lambda x: x["pieces"])).alias("pieces"))
     return whole.unionByName(docs.where(long).select("doc_id", "text_sha256").join(joined, "text_sha256").select("doc_id", "pieces", "text_sha256"))
 
@@ -92,7 +92,7 @@ def decode_pieces(encoded: DataFrame, vocabulary: Broadcast) -> DataFrame:
             texts = [None if gone else bytes(data[lo:hi])[1:].decode("utf-8", "replace") for lo, hi, gone in zip(spans, spans[1:], pieces.is_null().to_pylist())]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in columns), pa.array(texts, pa.string())], names=[*(f.name for f in columns), "text"])
 
-    return encoded.select(*(f.name for f in columns)).mapInArrow(run, schema)
+    return map_texts(encoded.select(*(f.name for f in columns)), run, schema)
 
 
 def _last_merge(piece: str, scores: dict[str, float]) -> tuple[float, str, str] | None:
@@ -107,6 +107,31 @@ def _last_merge(piece: str, scores: dict[str, float]) -> tuple[float, str, str]
     return (-scores[piece], *parts) if len(parts) == 2 else None
 
 
+class _Neighbours(Remembered):
+    """Whether two pieces stay as they are beside each other."""
+
+    def __init__(self, merges: dict[str, tuple[float, str, str]]):
+        super().__init__()
+        self.merges = merges
+
+    def value_of(self, pair: tuple[str, str]) -> bool:
+        """Undo the merges on both sides of the seam, last one first: at no time may the parts at the seam have merged before the merge that was next."""
+        a, b = pair
+        never = (float("-inf"), "", "")
+        following = float("inf")
+        while True:
+            joined = self.merges.get(a + b)
+            if joined and joined[0] < following:
+                return False
+            on_left, on_right = self.merges.get(a, never), self.merges.get(b, never)
+            if not on_left[1] and not on_right[1]:
+                return True
+            if on_left[0] > on_right[0]:
+                following, a = on_left[0], on_left[2]
+            else:  # of equal merges the left one comes first, and the seam is left of this one
+                following, b = on_right[0] + 0.5, on_right[1]
+
+
 class Lattice:
     """Pieces that can follow each other.
 
@@ -117,7 +142,7 @@ class Lattice:
     def __init__(self, normal: dict[str, int], single: list[int], _, merges: dict[str, tuple[float, str, str]]):
         self.normal, self.single, self.merges = normal, single, merges
         self.longest = max(map(len, merges))
-        self.together: dict[tuple[str, str], bool] = {}
+        self.together = _Neighbours(self.merges)
         sizes: dict[str, set[int]] = {}
         for piece in merges:
             sizes.setdefault(piece[:3], {1}).add(len(piece))
@@ -126,28 +151,7 @@ class Lattice:
 
     def fits(self, a: str, b: str) -> bool:
         """Whether two pieces stay as they are beside each other."""
-        key = (a, b)
-        if key not in self.together:
-            if len(self.together) >= CACHED_WORDS:
-                self.together.clear()
-            self.together[key] = self._stays(a, b)
-        return self.together[key]
-
-    def _stays(self, a: str, b: str) -> bool:
-        """Undo the merges on both sides of the seam, last one first: at no time may the parts at the seam have merged before the merge that was next."""
-        never = (float("-inf"), "", "")
-        following = float("inf")
-        while True:
-            joined = self.merges.get(a + b)
-            if joined and joined[0] < following:
-                return False
-            on_left, on_right = self.merges.get(a, never), self.merges.get(b, never)
-            if not on_left[1] and not on_right[1]:
-                return True
-            if on_left[0] > on_right[0]:
-                following, a = on_left[0], on_left[2]
-            else:  # of equal merges the left one comes first, and the seam is left of this one
-                following, b = on_right[0] + 0.5, on_right[1]
+        return self.together[a, b]
 
     def is_piece(self, text: str) -> bool:
         """Whether the text is one piece: reached by merging, or one character."""
@@ -197,19 +201,16 @@ class Lattice:
         return np.array(ids, np.int32).tobytes()
 
 
-class _Encoded(dict):
+class _Encoded(Remembered):
     """Packed ids of words, each with the spaces before it. No piece has a space after another character, so words are encoded alone."""
 
     def __init__(self, lattice: Lattice):
         super().__init__()
         self.lattice = lattice
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
+    def value_of(self, word: str) -> bytes:
         text = SPACE + word
-        value = self[word] = self.lattice.packed(self.lattice.traced(text, 0, "", len(text)))
-        return value
+        return self.lattice.packed(self.lattice.traced(text, 0, "", len(text)))
 
 
 def _words(text: str) -> list[str]:

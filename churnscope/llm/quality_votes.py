@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.text import CACHED_WORDS, is_held_out, labelled_sample, utf8
+from churnscope.llm.text import Remembered, is_held_out, labelled_sample, map_texts, utf8
 
 WORD_TERMS, SHAPE_TERMS = 1024, 1000
 SAME_WORD_TWICE, SAME_WINDOW_TWICE, TERMS = WORD_TERMS + SHAPE_TERMS, WORD_TERMS + SHAPE_TERMS + 1, 2048
@@ -63,19 +63,16 @@ def quality_scores(documents: DataFrame, labels: DataFrame, label: str = "qualit
     terms = np.array([np.frombuffer(r.terms, np.float32) for r in known]).reshape(-1, TERMS)
     voters = documents.sparkSession.sparkContext.broadcast(tuple(_fit(terms, np.array([r.label for r in known]), neighbours)))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    scored = docs.mapInArrow(_vote(voters), "doc_id long, score double")
+    scored = map_texts(docs, _vote(voters), "doc_id long, score double")
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-class _Terms(dict):
+class _Terms(Remembered):
     """The terms of a word, its shape above its own."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
+    def value_of(self, word: bytes) -> int:
         shape = _RUN.sub(rb"\1", word.translate(_CLASS))[:12]
-        value = self[word] = zlib.crc32(word.lower()) % WORD_TERMS | (zlib.crc32(shape) % SHAPE_TERMS) << 10
-        return value
+        return zlib.crc32(word.lower()) % WORD_TERMS | (zlib.crc32(shape) % SHAPE_TERMS) << 10
 
 
 def _term_vector(text: bytes, cache: _Terms) -> np.ndarray:

@@ -6,7 +6,9 @@ tab, form feed and carriage return. ``bytes.split()`` splits UTF-8 text exactly
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 #: Rows labelled for training; the rest are held out to measure a classifier.
 FOLDS = 5
 
-#: Distinct words a task remembers hashes for before it starts afresh.
-CACHED_WORDS = 1_000_000
+#: Bytes that a task remembers about words, at most.
+CACHED_BYTES = 64_000_000
 
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _STEP = 0x9E3779B97F4A7C15
@@ -50,15 +52,44 @@ def utf8(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
 
 
-class WordHashes(dict):
-    """64-bit hashes by word, remembered because words repeat."""
+def map_texts(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``rows.mapInArrow(run, schema)``, with workers that hand their memory back after each task.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+    Spark keeps idle workers for a while. What they still held of one stage would add to what
+    the next one takes on the same executor.
+    """
+
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+        if trim:
+            trim(0)
+
+    return rows.mapInArrow(tidy, schema)
+
+
+class Remembered(dict):
+    """What ``value_of`` says of a word, remembered because words repeat. Once full, it only takes no more."""
+
+    def __init__(self):
+        super().__init__()
+        self.room = CACHED_BYTES
+
+    def __missing__(self, word):
+        value = self.value_of(word)
+        if self.room > 0:
+            self[word] = value
+            self.room -= sys.getsizeof(word) + sys.getsizeof(value) + 100
         return value
 
+
+class WordHashes(Remembered):
+    """64-bit hashes by word."""
+
+    def value_of(self, word: bytes) -> int:
+        return xxhash.xxh3_64_intdigest(word)
+
     def of(self, words: Iterable[bytes], n: int) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, n)
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.text import CACHED_WORDS, is_held_out, labelled_sample, utf8
+from churnscope.llm.text import Remembered, is_held_out, labelled_sample, map_texts, utf8
 from churnscope.plans.workspace import ensure_checkpoint_dir
 
 #: Words before and after a hit that decide whether it is quoted.
@@ -57,7 +57,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, label: str = "toxic
     rows = known.mapInArrow(_features(trie, "label"), "label long, features array<double>").collect()
     weights = _fit(*_with_misspelled(np.array([r.features for r in rows]), np.array([r.label for r in rows], float)))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = docs.mapInArrow(_features(trie, "doc_id"), "doc_id long, features array<double>")
+    found = map_texts(docs, _features(trie, "doc_id"), "doc_id long, features array<double>")
     margin = sum((F.col("features")[k] * float(w) for k, w in enumerate(weights[1:])), F.lit(float(weights[0])))
     scored = found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col("features")[N_HITS].cast("long").alias("n_terms"), (1 / (1 + F.exp(-margin))).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -129,7 +129,7 @@ def nearest_term(word: str, trie: dict, edits: int = 1) -> tuple[str, int] | Non
     return best
 
 
-class _Kinds(dict):
+class _Kinds(Remembered):
     """What a word is: a term, nearly one, a word of reporting, marked as quoted."""
 
     def __init__(self, trie: dict):
@@ -141,21 +141,19 @@ class _Kinds(dict):
         self.terms = set(terms)
         long = [t for t in terms if len(t) >= FUZZY_LENGTH]
         self.long = build_trie(long)
+        self.longest = max(map(len, long), default=0) + 1
         self.heads, self.tails = {t[:2] for t in long}, {t[-2:] for t in long}  # one edit leaves one end as it is
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
+    def value_of(self, word: bytes) -> int:
         plain, kind = _plain(word), 0
         if plain in self.terms:
             kind = EXACT
         elif plain in REPORTING:
             kind = REPORTS
-        elif FUZZY_LENGTH - 1 <= len(plain) < 60 and (plain[:2] in self.heads or plain[-2:] in self.tails):
+        elif FUZZY_LENGTH - 1 <= len(plain) <= self.longest and (plain[:2] in self.heads or plain[-2:] in self.tails):
             kind = NEARLY if nearest_term(plain, self.long) else 0
         if not word.isalnum() and _MARKS.search(word.decode("utf-8", "replace")):
             kind |= MARKED
-        self[word] = kind
         return kind
 
 
