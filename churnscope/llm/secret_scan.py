@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.llm.text import map_texts
+
 #: Kinds of plain patterns, in the order in which spans with one start are listed.
 PATTERN_KINDS = ("assign", "access", "hex")
 #: Kinds that their decoded structure confirms.
@@ -32,8 +34,10 @@ _ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+
 _HEX_KEY = re.compile(r"[0-9A-Fa-f]{80,}")
 #: Base64 of an SSH key's first field.
 _SSH_KEY = re.compile(r"AAAA[A-E]3NzaC[A-Za-z0-9+/]{40,}={0,2}")
+#: Characters of the shortest line that keys are wrapped at.
+_LINE = 16
 #: Where base64 of a sequence may start, within other letters only if its length takes two bytes or more; or of OpenSSH's format string.
-_BASE64_KEY = re.compile(r"(?:(?:(?<![A-Za-z0-9+])|(?<=\\[nr]))M[A-I]|MII|MIG|MHc|MFk)(?=[A-Za-z0-9+/]{51})|b3BlbnNzaC1rZXktdjE")
+_BASE64_KEY = re.compile(r"(?:(?:(?<![A-Za-z0-9+])|(?<=\\[nr]))M[A-I]|MII|MIG|MHc|MFk)(?=[A-Za-z0-9+/]{14})|b3BlbnNzaC1rZX")
 _BASE64_LINES = re.compile(r"[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*")
 
 #: Tags of the fields that key encodings consist of: integer, bit string, octet string, null, object id, sequence, set, and explicit parts 0 and 1.
@@ -52,7 +56,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     decoding confirms. Spans of one kind don't overlap. A null text is empty.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(_scan, _RESULT)
+    return map_texts(docs, _scan, _RESULT)
 
 
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
@@ -106,7 +110,7 @@ def structure_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of signed tokens and keys whose decoded form is sound."""
     found = [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])] if "eyJ" in text else []
     keys = [(m.start(), m.end()) for m in _ARMOUR.finditer(text) if is_key(_decoded(re.sub(r"\s", "", m[2])))] if "-----BEGIN" in text else []
-    if max(map(len, text.split()), default=0) >= 50:  # no key has shorter lines
+    if max(map(len, text.split()), default=0) >= _LINE:
         keys += [(m.start(), m.end()) for m in _SSH_KEY.finditer(text) if is_key(_decoded(m[0]))]
         keys += _base64_keys(text)
         keys += [(m.start(), m.end()) for p in (_HEX, _HEX_KEY) for m in p.finditer(text) if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))]
@@ -182,8 +186,14 @@ def is_signed_token(text: str) -> bool:
 
 def is_key(data: bytes) -> bool:
     """Whether bytes are an encoded key: a sequence that they fill, of sound fields, or SSH's fields."""
-    if data[:15] == b"openssh-key-v1\0" or data[:4] == b"\0\0\0\x07" and data[4:8] == b"ssh-":
+    if data[:15] == b"openssh-key-v1\0":
         return True
+    if data[4:8] in (b"ssh-", b"ecds"):
+        at, fields = 0, 0
+        while at + 4 <= len(data):
+            at += 4 + int.from_bytes(data[at : at + 4], "big")
+            fields += 1
+        return at == len(data) and fields > 1
     return len(data) >= 40 and data[0] == 0x30 and _fields(data, 0, len(data)) == 1
 
 
