@@ -61,7 +61,7 @@ def text_statistics(rows: DataFrame, text: Column) -> DataFrame:
             "n_symbols": F.length(F.regexp_replace("body", r"[^#*$%&|<>]++", "")).cast("long"),
             "n_marks": F.length(F.regexp_replace("body", r"[^!?]++", "")).cast("long"),
             "n_capitals": F.length(F.regexp_replace("body", r"[^A-Z]++", "")).cast("long"),
-            "lines": F.filter(F.split("body", "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\f\r")) != ""),
+            "lines": F.filter(F.split(F.coalesce(text.cast("string"), F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\f\r")) != ""),
             "hashes": F.transform("words", lambda w: F.xxhash64(w)),
             "bits": F.ceil(F.log2(F.size("words") + 1.0)).cast("int"),
         }

@@ -6,10 +6,12 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from rows import ODD_TEXTS, documents, words
 
 from churnscope.llm.benchmark_leaks import benchmark_leaks, common_length
-from churnscope.llm.quality_rules import judge_quality, keep_good
+from churnscope.llm import toxicity
+from churnscope.llm.quality_rules import judge_quality, keep_good, text_statistics
 from churnscope.llm.quality_votes import quality_scores
 from churnscope.llm.text import read_table
 from churnscope.llm.toxicity import build_trie, nearest_term, toxicity_scores
@@ -102,3 +104,21 @@ def test_common_length():
     import numpy as np
 
     assert common_length(np.array([1, 2, 3, 4, 2]), np.array([2, 9, 3, 2, 4])) == 3
+
+
+def test_long_terms_are_found_misspelled():
+    term = "ka" * 35
+    kinds = toxicity._Kinds(build_trie([term]))
+    assert kinds[term.encode()] == toxicity.EXACT and kinds[term[1:].encode()] == toxicity.NEARLY and not kinds[(term + "kaka").encode()]
+
+
+def test_white_space_around_lines_counts(spark):
+    texts = [" x\nx", "x\nx ", "x\nx", "x\n\n x\n x"]
+    found = text_statistics(documents(spark, texts).select("doc_id", F.col("text").alias("given")), F.col("given")).collect()
+    assert {r.doc_id: r.n_dup_lines for r in found} == {0: 0, 1: 0, 2: 1, 3: 1}
+
+
+def test_operators_that_learn_on_empty_tables(spark):
+    none, labels = documents(spark, ["x"]).limit(0), spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert judge_quality(none, labels).count() == quality_scores(none, labels).count() == toxicity_scores(none, labels).count() == 0
+    assert benchmark_leaks(none, spark.createDataFrame([(1, "an item of a test")], "item_id long, text string")).count() == 0
