@@ -1,6 +1,6 @@
 """The operators applied to the tables under a location.
 
-``documents`` has ``doc_id, text`` and more, ``labels`` has ``doc_id, quality, toxic``, and
+``documents`` has ``doc_id, text, lang, source`` and more, ``labels`` has ``doc_id, quality, toxic``, and
 ``benchmark`` has ``item_id, text``.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import benchmark_leaks, near_duplicates, personal_data, piece_encoding, quality_rules, quality_votes, repeated_passages, secret_scan, toxicity
+from churnscope.llm import benchmark_leaks, license_scan, near_duplicates, personal_data, piece_encoding, quality_rules, quality_votes, repeated_passages, secret_scan, source_divergence, toxicity
 from churnscope.llm.text import read_table
 
 
@@ -58,3 +58,13 @@ def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
     vocabulary = piece_encoding.load_vocabulary(spark)
     decoded = piece_encoding.decode_pieces(piece_encoding.encode_pieces(read_table(spark, location, "documents"), vocabulary), vocabulary)
     return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).eqNullSafe(F.col("text_sha256")).alias("round_trip"))
+
+
+def diverging_sources(spark: SparkSession, location: str) -> DataFrame:
+    """How much each source's words differ from those of other sources, and which ones stand out."""
+    return source_divergence.source_divergence(read_table(spark, location, "documents"))
+
+
+def licensed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The licenses that every document names."""
+    return license_scan.find_licenses(read_table(spark, location, "documents"))
