@@ -6,14 +6,13 @@ never overlap, so rows with ``start >= end`` are dropped up front.
 
 A plain self-join on ``account_id`` compares every pair of an account's rows,
 which is quadratic in the largest account and lands in a single task. Instead,
-each account's time span is cut into bins sized from its row count (one bin
-for an ordinary account, about ``rows / target_rows_per_bin`` for a large one).
-A pair ``(a, b)`` with ``a`` starting first is found in exactly one place: the bin
-holding ``b``'s start, where ``b`` probes with one copy and ``a`` is present
-because it is copied into every bin its lifetime touches. The join key becomes
-``(account_id, bin)``, candidate pairs are limited to rows near each other in
-time, and a hot account spreads over many tasks. Overlapping pairs themselves
-are the output, so all of them are returned.
+the starts and ends of a large account are numbered in order of time, and each run
+of ``2 * target_rows_per_bin`` numbers is a bin. A pair ``(a, b)`` with ``a`` starting
+first is found in exactly one place: the bin holding ``b``'s start, where ``b`` probes
+with one copy and ``a`` is present because it is copied into every bin from its
+start to its end. The join key becomes ``(account_id, bin)``, every bin has as many
+starts and ends however they are spread over time, and a hot account is dealt to
+many tasks. Overlapping pairs themselves are the output, so all of them are returned.
 """
 
 from __future__ import annotations
@@ -35,12 +34,10 @@ OVERLAP_COLUMNS = [
     "overlap_seconds",
 ]
 
-# Rows per time bin of one account above which its span is split further. Candidate
-# pairs per bin grow with its square, so bins are kept small; a long row is copied
-# into every bin it spans, but then it also overlaps most rows starting there.
+# Rows of one account above which it is split into bins. Candidate pairs per bin grow
+# with its square, so bins are kept small; a long row is copied into every bin it spans,
+# but then it also overlaps most rows starting there.
 TARGET_ROWS_PER_BIN = 64
-# Bins are never narrower than this (microseconds).
-MIN_BIN_MICROS = 1_000_000
 
 
 def subscription_overlaps(
@@ -55,9 +52,7 @@ def subscription_overlaps(
     ``overlap_seconds`` is elapsed time (difference of epoch microseconds, so
     daylight-saving changes play no part), microseconds as fractions. ``detail``
     adds both start times. Any status qualifies and there is no date window.
-    With ``customers``, ``clean`` may hold all accounts' rows: the per-account
-    span table (one row per account) is restricted, and the rows follow through
-    their join with it.
+    With ``customers``, ``clean`` may hold all accounts' rows and is restricted to them.
     """
     end_cap = mo.micros_of(as_of)
     rows = (
@@ -72,39 +67,12 @@ def subscription_overlaps(
         .distinct()
     )
 
-    spans = rows.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("s").alias("_lo"),
-        F.max("e").alias("_hi"),
-    )
-    # Bin width: the whole span for an ordinary account, narrower for a large one.
-    bins = F.greatest(F.ceil(F.col("_n") / F.lit(target_rows_per_bin)), F.lit(1))
-    width = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / bins), F.lit(MIN_BIN_MICROS)).cast("long")
-    spans = spans.select("account_id", "_lo", width.alias("_w"))
     if customers is not None:
-        spans = spans.join(customers.select("account_id"), "account_id", "left_semi")
-
-    placed = rows.join(spans, "account_id")
-
-    def bin_of(t):
-        return F.floor((t - F.col("_lo")) / F.col("_w")).cast("long")
-
-    probes = placed.select(
-        "account_id",
-        bin_of(F.col("s")).alias("bin"),
-        F.col("subscription_id").alias("id_b"),
-        F.col("status").alias("status_b"),
-        F.col("s").alias("s_b"),
-        F.col("e").alias("e_b"),
-    )
-    builds = placed.select(
-        "account_id",
-        F.explode(F.sequence(bin_of(F.col("s")), bin_of(F.col("e") - 1))).alias("bin"),
-        F.col("subscription_id").alias("id_a"),
-        F.col("status").alias("status_a"),
-        F.col("s").alias("s_a"),
-        F.col("e").alias("e_a"),
-    )
+        rows = rows.join(customers.select("account_id"), "account_id", "left_semi")
+    placed = _placed(rows, target_rows_per_bin)
+    probes = placed.select("account_id", F.col("first_bin").alias("bin"), *[F.col(c).alias(f"{n}_b") for c, n in _SIDE.items()])
+    bins = F.explode(F.sequence("first_bin", "last_bin")).alias("bin")
+    builds = placed.select("account_id", bins, *[F.col(c).alias(f"{n}_a") for c, n in _SIDE.items()])
     a_first = (F.col("s_a") < F.col("s_b")) | ((F.col("s_a") == F.col("s_b")) & (F.col("id_a") < F.col("id_b")))
     pairs = probes.join(builds, ["account_id", "bin"]).filter(a_first & (F.col("s_b") < F.col("e_a")))
 
@@ -129,6 +97,20 @@ def subscription_overlaps(
     return pairs.select(*out)
 
 
+_SIDE = {"subscription_id": "id", "status": "status", "s": "s", "e": "e"}
+
+
+def _placed(rows: DataFrame, target_rows_per_bin: int) -> DataFrame:
+    """Rows with the bins that hold their start and their end: one bin for an ordinary account."""
+    large = rows.groupBy("account_id").agg(F.count("*").alias("n")).where(F.col("n") > target_rows_per_bin).select("account_id")
+    only = F.lit(0).cast("long")
+    ordinary = rows.join(large, "account_id", "left_anti").withColumns({"first_bin": only, "last_bin": only})
+    moments = rows.join(large, "account_id", "left_semi").withColumn("at", F.explode(F.array(F.timestamp_micros("s"), F.timestamp_micros("e"))))
+    numbered = number_within_groups(moments, "account_id", "at", [F.col("at").asc(), F.col("subscription_id").asc()], name="place")
+    bin_ = F.floor(F.col("place") / F.lit(2 * target_rows_per_bin))
+    return ordinary.unionByName(numbered.groupBy(*rows.columns).agg(F.min(bin_).alias("first_bin"), F.max(bin_).alias("last_bin")))
+
+
 def overlap_pair_counts(clean: DataFrame, as_of=mo.DEFAULT_AS_OF, customers: DataFrame | None = None) -> DataFrame:
     """``account_id, pairs``: how many pairs ``subscription_overlaps`` has, without building them.
 

@@ -1,12 +1,14 @@
-"""Numbering rows within groups without gathering a large group into one task.
-
-``row_number()`` over ``Window.partitionBy(group)`` sends each group to a single
-task. When one group holds a large share of all rows, that task does most of the
-work. Here a large group is cut into contiguous slices of its leading time
-column (as many as ``rows / target_rows_per_slice``), rows are numbered inside
-each ``(group, slice)`` window, and each slice is shifted by the number of rows in
-the group's earlier slices. Slices are a deterministic function of the data
-(count, minimum and maximum), so a recomputed task numbers rows the same way.
+"""Ordered work within groups without gathering a large group into one task.
+
+A window over ``Window.partitionBy(group)`` sends each group to a single task. When one
+group holds a large share of all rows, that task does most of the work. Here a large group
+is cut into slices that follow each other in time and hold about the same number of rows.
+A window then covers one ``(group, slice)``, and what earlier slices contribute (their row
+count, a running sum, a latest end) is carried over from one row for each slice.
+
+Slices come from the number of rows in each hour, so hours without rows take no slice and a
+single far-off date changes nothing. They depend on the data alone: a recomputed task
+slices rows the same way. One hour's rows of a group stay together.
 """
 
 from __future__ import annotations
@@ -14,7 +16,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.functions.rates import integral_div
+
 TARGET_ROWS_PER_SLICE = 100_000
+MICROS_PER_HOUR = 3_600_000_000
+
+SLICE = "_slice"
+
+
+def add_slices(df: DataFrame, group: str, time_col: str, target_rows: int = TARGET_ROWS_PER_SLICE) -> DataFrame:
+    """Add ``_slice``, which ascends with ``time_col`` within ``group``; 0 throughout for groups of up to ``target_rows``.
+
+    Only large groups are counted by hour, so the table of slices is small and is usually broadcast.
+    """
+    hour = F.floor(F.unix_micros(F.col(time_col)) / F.lit(MICROS_PER_HOUR))
+    large = df.groupBy(group).agg(F.count("*").alias("_n")).where(F.col("_n") > target_rows).select(group)
+    hours = df.select(group, hour.alias("_hour")).join(large, group, "left_semi").groupBy(group, "_hour").agg(F.count("*").alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.partitionBy(group).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    slices = hours.select(F.col(group).alias("_group"), F.col("_hour").alias("_from"), integral_div(before, F.lit(target_rows)).alias(SLICE))
+    rows = df.withColumn("_hour", hour)
+    joined = rows.join(slices, (F.col(group) == F.col("_group")) & (F.col("_hour") == F.col("_from")), "left")
+    return joined.withColumn(SLICE, F.coalesce(F.col(SLICE), F.lit(0).cast("long"))).drop("_hour", "_group", "_from")
+
+
+def earlier_slices(group: str) -> Window:
+    """A group's slices before this one; for tables with one row for each slice."""
+    return Window.partitionBy(group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def number_within_groups(
@@ -28,31 +55,16 @@ def number_within_groups(
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... within ``group`` in ``order`` (whose first key is ``time_col`` ascending).
 
-    ``keep_groups`` (a frame with the ``group`` column) restricts the result to
-    those groups through the per-group statistics, one row per group.
+    ``keep_groups`` (a frame with the ``group`` column) restricts the result to those groups.
     """
-    t = F.unix_micros(F.col(time_col))
-    stats = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(t).alias("_lo"),
-        F.max(t).alias("_hi"),
-    )
-    slices = F.greatest(F.ceil(F.col("_n") / F.lit(target_rows_per_slice)), F.lit(1)).cast("long")
-    stats = stats.select(group, "_lo", slices.alias("_k"), (F.col("_hi") - F.col("_lo") + 1).alias("_span"))
     if keep_groups is not None:
-        stats = stats.join(keep_groups.select(group), group, "left_semi")
-    sliced = df.join(stats, group).withColumn(
-        "_slice",
-        F.when(F.col("_k") == 1, F.lit(0).cast("long")).otherwise(
-            F.floor((t - F.col("_lo")).cast("double") * F.col("_k") / F.col("_span")).cast("long")
-        ),
-    )
-    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order)))
-    sizes = sliced.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(group, "_slice", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+        df = df.join(keep_groups.select(group), group, "left_semi")
+    sliced = add_slices(df, group, time_col, target_rows_per_slice)
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(group, SLICE).orderBy(*order)))
+    sizes = sliced.groupBy(group, SLICE).agg(F.count("*").alias("_size"))
+    offsets = sizes.select(group, SLICE, F.sum("_size").over(earlier_slices(group)).alias("_offset")).where("_offset > 0")
     return (
-        local.join(offsets, [group, "_slice"])
-        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint"))
-        .drop("_lo", "_k", "_span", "_slice", "_local", "_offset")
+        local.join(offsets, [group, SLICE], "left")
+        .withColumn(name, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("bigint"))
+        .drop(SLICE, "_local", "_offset")
     )

@@ -41,6 +41,9 @@ def _made_up_rows(seed=7, seats=300):
                 end = start + dt.timedelta(minutes=rnd.randrange(1, 60 * 24 * 200))
             rows.append((sid, account, 1, rnd.choice(["active", "cancelled", "paused"]), start, end, start, False))
             sid += 1
+    # One row far from all others must not put these into one slice.
+    rows.append((sid, 42, 1, "active", dt.datetime(1970, 1, 2), dt.datetime(1970, 1, 3), base, False))
+    sid += 1
     # Shared start times and touching rows.
     rows.append((sid, 7, 1, "active", rows[-1][4], None, rows[-1][4], False))
     rows.append((sid + 1, 7, 1, "cancelled", base, base + dt.timedelta(days=1), base, False))
@@ -97,6 +100,14 @@ def test_numbering_matches_window_when_split(spark):
         )
 
 
+def test_outlier_leaves_slices_even(spark):
+    # Made-up account with a row per hour and one row 50 years earlier.
+    rows = [(42, dt.datetime(2024, 1, 1) + dt.timedelta(hours=k)) for k in range(1000)] + [(42, dt.datetime(1974, 1, 1))]
+    sliced = ranking.add_slices(spark.createDataFrame(rows, "account_id bigint, at timestamp"), "account_id", "at", 100)
+    sizes = [r["count"] for r in sliced.groupBy(ranking.SLICE).count().collect()]
+    assert sum(sizes) == 1001 and max(sizes) <= 101 and len(sizes) == 11
+
+
 def _brute_roots(links):
     out = {}
     for start in links:
