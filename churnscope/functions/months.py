@@ -50,7 +50,8 @@ def instant_lit(as_of: str | dt.datetime | None) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    micros, day = F.unix_micros(ts), F.lit(MICROS_PER_DAY)
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def month_index(ts: Column) -> Column:
@@ -98,11 +99,11 @@ class MonthWindow:
 
     def start_micros(self) -> int:
         """Epoch micros of the first instant of the window."""
-        return _month_start_micros(self.first)
+        return month_start_micros(self.first)
 
     def end_micros(self) -> int:
         """Epoch micros of the first instant after the window."""
-        return _month_start_micros(self.last + 1)
+        return month_start_micros(self.last + 1)
 
     def may_be_live(self) -> Column:
         """Pushable pre-filter: rows that can be live at some window month start.
@@ -110,7 +111,7 @@ class MonthWindow:
         ``started_at`` before the last month start, and no end before the first
         one. Exact, not only a hint, so it can precede any live-month test.
         """
-        last_start = F.timestamp_micros(F.lit(_month_start_micros(self.last)))
+        last_start = F.timestamp_micros(F.lit(month_start_micros(self.last)))
         first_start = F.timestamp_micros(F.lit(self.start_micros()))
         return (F.col("started_at") < last_start) & (F.col("ended_at").isNull() | (F.col("ended_at") >= first_start))
 
@@ -131,6 +132,7 @@ def window(as_of: str | dt.datetime | None, months: int) -> MonthWindow:
     return MonthWindow(parse_as_of(as_of), int(months))
 
 
-def _month_start_micros(idx: int) -> int:
+def month_start_micros(idx: int) -> int:
+    """Epoch micros of the first instant of month ``idx``."""
     year, month0 = divmod(idx, 12)
     return micros_of(dt.datetime(year, month0 + 1, 1, tzinfo=dt.timezone.utc))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope import schemas
+from churnscope.operators.ranking import SLICE, TARGET_ROWS_PER_SLICE, add_carried, add_slices
 
 VERSION_FIELDS = ["op", "account_id", "plan_id", "status", "started_at", "ended_at"]
 SNAPSHOT_SOURCE = 1
@@ -93,3 +94,29 @@ def subscription_history(subscriptions: DataFrame, changes: DataFrame) -> DataFr
         .filter(F.col("v.op") != F.lit("delete"))
         .select("subscription_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_FIELDS[1:]], "valid_from", "valid_to")
     )
+
+
+def subscription_state_at(instants: DataFrame, subscriptions: DataFrame, changes: DataFrame, target_rows: int = TARGET_ROWS_PER_SLICE) -> DataFrame:
+    """The version of a subscription in force at given instants.
+
+    ``instants`` has ``subscription_id`` and ``at_time``; repeated pairs count once. A version
+    counts from its own date on, however late it arrived. Where none is that old, the version in
+    force is a delete or the subscription is unknown, the row stays with NULLs.
+
+    Versions and instants go in one order of time. The version in force is then the greatest so
+    far, a running maximum that is carried between slices of a subscription with very many rows.
+    """
+    no_version = F.lit(None)
+    versions = snapshot_versions(subscriptions).unionByName(feed_versions(changes)).select("subscription_id", F.col("v.at").alias("at_time"), F.lit(False).alias("asked"), "v")
+    asked = instants.select("subscription_id", "at_time").distinct().select("*", F.lit(True).alias("asked"), no_version.cast(versions.schema["v"].dataType).alias("v"))
+    sliced = add_carried(add_slices(versions.unionByName(asked), "subscription_id", "at_time", target_rows), "subscription_id", "earlier", F.col("v"))
+    so_far = Window.partitionBy("subscription_id", SLICE).orderBy("at_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = sliced.withColumn("v", F.coalesce(F.max("v").over(so_far), "earlier")).where("asked")
+    in_force = found.withColumn("v", F.when(F.col("v.op") != F.lit("delete"), F.col("v")))
+    return in_force.select("subscription_id", "at_time", *[F.col(f"v.{c}").alias(c) for c in VERSION_FIELDS[1:]], F.col("v.at").alias("valid_from"))
+
+
+def recorded_instants(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
+    """When each change arrived and each subscription started, as instants to look up."""
+    arrived = changes.select("subscription_id", F.col("received_at").alias("at_time"))
+    return arrived.union(subscriptions.select("subscription_id", "started_at"))

@@ -13,6 +13,8 @@ slices rows the same way. One hour's rows of a group stay together.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,9 +41,12 @@ def add_slices(df: DataFrame, group: str, time_col: str, target_rows: int = TARG
     return joined.withColumn(SLICE, F.coalesce(F.col(SLICE), F.lit(0).cast("long"))).drop("_hour", "_group", "_from")
 
 
-def earlier_slices(group: str) -> Window:
-    """A group's slices before this one; for tables with one row for each slice."""
-    return Window.partitionBy(group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+def add_carried(sliced: DataFrame, group: str, name: str, value: Column, combine: Callable = F.max) -> DataFrame:
+    """Add ``name``: ``combine`` (such as ``max`` or ``sum``) of ``value`` over all earlier slices of the group; NULL if there is nothing."""
+    own = sliced.groupBy(group, SLICE).agg(combine(value).alias("_own"))
+    earlier = Window.partitionBy(group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = own.select(group, SLICE, combine("_own").over(earlier).alias(name)).where(F.col(name).isNotNull())
+    return sliced.join(carried, [group, SLICE], "left")
 
 
 def number_within_groups(
@@ -59,12 +64,6 @@ def number_within_groups(
     """
     if keep_groups is not None:
         df = df.join(keep_groups.select(group), group, "left_semi")
-    sliced = add_slices(df, group, time_col, target_rows_per_slice)
-    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(group, SLICE).orderBy(*order)))
-    sizes = sliced.groupBy(group, SLICE).agg(F.count("*").alias("_size"))
-    offsets = sizes.select(group, SLICE, F.sum("_size").over(earlier_slices(group)).alias("_offset")).where("_offset > 0")
-    return (
-        local.join(offsets, [group, SLICE], "left")
-        .withColumn(name, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("bigint"))
-        .drop(SLICE, "_local", "_offset")
-    )
+    sliced = add_carried(add_slices(df, group, time_col, target_rows_per_slice), group, "_earlier", F.lit(1), F.sum)
+    local = F.row_number().over(Window.partitionBy(group, SLICE).orderBy(*order))
+    return sliced.withColumn(name, (local + F.coalesce("_earlier", F.lit(0))).cast("bigint")).drop(SLICE, "_earlier")

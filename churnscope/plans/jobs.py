@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnscope import schemas
 from churnscope.functions import months as mo
-from churnscope.operators import activity, changes, churn, customers, hierarchy, movements, overlaps, quality, ranking, reports, staging
+from churnscope.operators import activity, changes, churn, customers, hierarchy, lifetimes, movements, overlaps, quality, ranking, reports, restatement, staging
 from churnscope.plans.workspace import ensure_checkpoint_dir, fresh_dir
 from churnscope.sources.tables import BillingTables, load_tables
 
@@ -178,6 +178,25 @@ def mrr_movements(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, mo
     return movements.mrr_movements(_with_plan(_tables(spark, location)), as_of, months)
 
 
+def customer_periods(spark: SparkSession, location: str) -> DataFrame:
+    return lifetimes.customer_periods(_clean(_tables(spark, location)))
+
+
+def seat_contraction(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    return lifetimes.seat_contraction(_clean(_tables(spark, location)), as_of, months)
+
+
+def plan_survival_curves(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF) -> DataFrame:
+    return lifetimes.plan_survival_curves(_with_plan(_tables(spark, location)), as_of)
+
+
+def churned_lifetime_quantiles(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12, output: str | None = None) -> DataFrame:
+    """Write the monthly summaries of lifetimes to ``output``, a new folder, and answer from them."""
+    output = output or fresh_dir(spark, "lifetimes")
+    lifetimes.lifetime_summaries(_with_plan(_tables(spark, location))).write.parquet(output)
+    return lifetimes.churned_lifetime_quantiles(spark.read.parquet(output), as_of, months)
+
+
 def plan_change_flows(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
     return movements.plan_change_flows(_with_plan(_tables(spark, location)), as_of, months)
 
@@ -238,6 +257,18 @@ def subscription_history(spark: SparkSession, location: str) -> DataFrame:
     return changes.subscription_history(t.subscriptions, t.subscription_changes)
 
 
+def subscription_state_at(spark: SparkSession, location: str, instants: DataFrame | None = None) -> DataFrame:
+    """Subscriptions' states at ``instants`` (``subscription_id, at_time``); by default when changes arrived and subscriptions started."""
+    t = _tables(spark, location)
+    asked = changes.recorded_instants(t.subscriptions, t.subscription_changes) if instants is None else instants
+    return changes.subscription_state_at(asked, t.subscriptions, t.subscription_changes)
+
+
+def churn_restatement(spark: SparkSession, location: str, as_of=mo.CURRENT_STATE_AS_OF, months: int = 3) -> DataFrame:
+    t = _tables(spark, location)
+    return restatement.churn_restatement(t.subscriptions, t.subscription_changes, _customers(t), as_of, months)
+
+
 def merge_subscription_changes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Apply the change feed and write the current subscriptions table to ``output``.
 
