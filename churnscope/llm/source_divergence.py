@@ -59,7 +59,10 @@ def source_divergence(documents: DataFrame, min_documents: int = 30, top: int =
     sizes = sources.groupBy("lang").agg(F.count("*").alias("sources")).join(terms.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left").fillna(0, ["terms"])
     sizes = sizes.withColumn("shards", F.greatest(F.lit(1), F.ceil(F.col("sources") * F.col("terms") / CELLS)).cast("long"))
 
-    rows = kept.join(sizes.select("lang", "shards"), "lang").select("lang", F.pmod(F.xxhash64("term"), "shards").alias("shard"), "source", "term", "n")
+    # Each row stands for a million cells, so few languages need several shards. Joined by language otherwise, most rows would meet in one task.
+    several = F.broadcast(sizes.where("shards > 1").select("lang", "shards"))
+    shard = F.pmod(F.xxhash64("term"), F.coalesce("shards", F.lit(1))).alias("shard")
+    rows = kept.join(several, "lang", "left").select("lang", shard, "source", "term", "n")
     totals = sources.join(sizes, "lang").select(F.col("lang").alias("of_lang"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("of_shard"), F.col("source").alias("of_source"), "total", "terms")
     partial = rows.groupBy("lang", "shard").cogroup(totals.groupBy("of_lang", "of_shard")).applyInArrow(_differences(top), _PARTIAL)
 
