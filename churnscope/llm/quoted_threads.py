@@ -16,10 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.llm.text import map_texts
 from churnscope.plans.workspace import ensure_checkpoint_dir
 
-#: Message ids of one bin. A sentence that a third of all messages hold costs a task this many rows, and one row a bin.
-BIN = 4096
 
 _QUOTE = re.compile(r"^[ \t]*((?:>[ \t]?)+)")
 #: The line that mail programs put above a quote.
@@ -80,7 +79,9 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(messages.sparkSession)
     given = messages.select(F.col("message_id").cast("long").alias("message_id"), F.col("text").cast("string").alias("text"))
-    parsed = given.mapInArrow(_parse, _PARSED).checkpoint()
+    # Ranges of ids with about as many messages each; a common sentence is so spread over all of them.
+    ranges = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parsed = map_texts(given.repartitionByRange(ranges, "message_id"), _parse, _PARSED).withColumn("box", F.spark_partition_id()).checkpoint()
     replies = _replies(parsed.where("message_id is not null"))
     linked = parsed.select("message_id", "text").join(replies, "message_id", "left")
     starts = _starts(linked.where("message_id is not null").select("message_id", "reply_to"))
@@ -90,10 +91,9 @@ def reply_threads(messages: DataFrame) -> DataFrame:
 
 def _replies(parsed: DataFrame) -> DataFrame:
     """``message_id, reply_to`` of messages with a known quote."""
-    box = F.floor(F.col("message_id") / BIN).alias("box")
-    wrote = parsed.select(F.explode("own").alias("sentence"), "message_id", box).distinct()
-    asks = parsed.select("message_id", box, F.inline("quoted")).groupBy("sentence", "box", "message_id", "level").agg(F.sum("words").alias("words"))
-    # the latest earlier author in the same bin, or else the last one of an earlier bin
+    wrote = parsed.select(F.explode("own").alias("sentence"), "message_id", "box").distinct()
+    asks = parsed.select("message_id", "box", F.inline("quoted")).groupBy("sentence", "box", "message_id", "level").agg(F.sum("words").alias("words"))
+    # the latest earlier author in the same range, or else the last one of an earlier range
     both = asks.select("sentence", "box", "message_id", "level", "words", F.lit(None).cast("long").alias("author")).unionByName(
         wrote.select("sentence", "box", "message_id", F.lit(None).cast("int").alias("level"), F.lit(None).cast("long").alias("words"), F.col("message_id").alias("author"))
     )
