@@ -52,11 +52,6 @@ def percent(num: Column | int, den: Column | int, scale: int = 2) -> Column:
     return round_ratio(wide(num) * wide(100), den, scale)
 
 
-def cents_percent(num_cents: Column, den_cents: Column, scale: int = 2) -> Column:
-    """Percentage of two money amounts given in cents (or any common unit)."""
-    return percent(num_cents, den_cents, scale)
-
-
 def to_units(value: Column, scale: int) -> Column:
     """A decimal with at most ``scale`` places as an exact integer count of ``10**-scale``."""
     return (value * F.lit(10**scale)).cast(WIDE)

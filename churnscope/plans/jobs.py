@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnscope import schemas
 from churnscope.functions import months as mo
 from churnscope.operators import activity, changes, churn, customers, hierarchy, lifetimes, movements, overlaps, quality, ranking, reports, restatement, staging
-from churnscope.plans.workspace import ensure_checkpoint_dir, fresh_dir
+from churnscope.plans.workspace import ensure_checkpoint_dir, fresh_dir, written_once
 from churnscope.sources.tables import BillingTables, load_tables
 
 DRIFT_TOLERANCE_SECONDS = 3600
@@ -464,4 +464,4 @@ def scorecard_for(t: BillingTables, clean: DataFrame, as_of=mo.DEFAULT_AS_OF, mo
 
 def quality_scorecard(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
     t = _tables(spark, location)
-    return scorecard_for(t, _clean(t), as_of, months)
+    return scorecard_for(t, written_once(_clean(t), "clean-rows"), as_of, months)

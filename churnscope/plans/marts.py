@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions import months as mo
 from churnscope.operators import changes, churn, overlaps, quality, staging
+from churnscope.plans import validation
 from churnscope.plans.workspace import fresh_dir
 from churnscope.sources.tables import load_tables, register_views
 
@@ -58,23 +59,8 @@ def stage_tables(
     return out
 
 
-def build_churn_marts(
-    spark: SparkSession,
-    location: str,
-    output: str | None = None,
-    as_of=mo.DEFAULT_AS_OF,
-    current: bool = False,
-) -> DataFrame:
-    """Rebuild the four marts under ``output`` for one ``as_of``; one row per mart with its row count.
-
-    ``<output>/<mart name>`` holds the rows of the newest build alone. It is replaced
-    once all four marts are built, so a build that stops before leaves the earlier
-    tables as they are. :func:`read_mart` also reads earlier builds.
-    ``output`` defaults to a fresh folder under the shared checkpoint directory.
-    With ``current`` the marts are built on the current state (see :func:`stage_tables`).
-    """
-    output = output or fresh_dir(spark, "marts")
-    run = _run_id()
+def _build(spark: SparkSession, location: str, output: str, run: str, as_of, current: bool) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Stage the tables and write the marts of a run, apart from the published ones; returns the staged tables and the row counts."""
     staged = stage_tables(spark, location, os.path.join(output, "staging", f"run={run}"), current)
     register_views(staged)
     clean = staged["clean_subscriptions"]
@@ -93,14 +79,56 @@ def build_churn_marts(
             F.lit(name).alias("mart_name"), "row_count"
         )
         counts = n if counts is None else counts.unionByName(n)
-    for name in MARTS:  # all are built, so the published tables can be replaced
+    return staged, counts
+
+
+def _publish(spark: SparkSession, output: str, run: str, counts: DataFrame, as_of) -> None:
+    """Replace the published marts by those of a complete run, then mark it as the newest."""
+    for name in MARTS:
         build = spark.read.parquet(os.path.join(output, "builds", f"run={run}", name))
         build.write.mode("overwrite").parquet(os.path.join(output, name))
     marker = counts.select("mart_name", "row_count", F.lit(mo.micros_of(as_of)).alias("as_of_micros"))
     marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(output, "_runs", f"run={run}"))
+
+
+def build_churn_marts(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    as_of=mo.DEFAULT_AS_OF,
+    current: bool = False,
+) -> DataFrame:
+    """Rebuild the four marts under ``output`` for one ``as_of``; one row per mart with its row count.
+
+    ``<output>/<mart name>`` holds the rows of the newest build alone. It is replaced
+    once all four marts are built, so a build that stops before leaves the earlier
+    tables as they are. :func:`read_mart` also reads earlier builds.
+    ``output`` defaults to a fresh folder under the shared checkpoint directory.
+    With ``current`` the marts are built on the current state (see :func:`stage_tables`).
+    """
+    output, run = output or fresh_dir(spark, "marts"), _run_id()
+    _, counts = _build(spark, location, output, run, as_of, current)
+    _publish(spark, output, run, counts, as_of)
     return read_run_marker(spark, output, run)
 
 
+def publish_checked_marts(spark: SparkSession, location: str, output: str | None = None, as_of=mo.DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild the four marts and publish them under ``output`` only if no validation check fails.
+
+    The checks read the same staged rows as the marts. If one fails, the published marts stay as
+    they are, or absent. One row per mart: ``mart_name``, the new mart's ``row_count``,
+    ``published``, and ``failed_checks``, comma-joined in order, NULL if none fails.
+    """
+    output, run = output or fresh_dir(spark, "marts"), _run_id()
+    staged, counts = _build(spark, location, output, run, as_of, current=False)
+    t = load_tables(spark, location, with_changes=False)
+    checks = validation.validation_checks(staged["clean_subscriptions"], t.accounts, t.subscriptions, as_of)
+    failed = [row.check_name for row in checks.where("result = 'FAIL'").orderBy("check_no").collect()]
+    if not failed:
+        _publish(spark, output, run, counts, as_of)
+    return counts.select("mart_name", "row_count", F.lit(not failed).alias("published"), F.lit(",".join(failed) or None).cast("string").alias("failed_checks"))
+
+
 def build_current_churn_marts(
     spark: SparkSession,
     location: str,

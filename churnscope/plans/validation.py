@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions import months as mo
 from churnscope.operators import churn, overlaps, quality, staging
+from churnscope.plans.workspace import written_once
 from churnscope.sources.tables import load_tables
 
 VALUE_TYPE = "decimal(20,2)"
@@ -64,5 +65,5 @@ def validation_checks(
 
 def run_validation_checks(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF) -> DataFrame:
     t = load_tables(spark, location, with_changes=False)
-    clean = staging.clean_subscriptions(t.subscriptions, t.accounts)
+    clean = written_once(staging.clean_subscriptions(t.subscriptions, t.accounts), "clean-rows")
     return validation_checks(clean, t.accounts, t.subscriptions, as_of)

@@ -47,6 +47,27 @@ def test_marts_build_publish_and_test(spark, data_dir, scratch_dir):
     assert results["not_null:clean_subscriptions.is_plan_change_end"] == 0
 
 
+def test_marts_are_published_only_if_no_check_fails(spark, data_dir, scratch_dir):
+    raw = os.path.join(data_dir, "sf0.001")
+    good = os.path.join(scratch_dir, "good")  # without the rows that make a check fail
+    for name in ("plans", "accounts", "subscriptions"):
+        table = spark.read.parquet(os.path.join(raw, f"{name}.parquet"))
+        if name == "subscriptions":
+            table = table.where("status <> 'cancelled' or ended_at is not null")
+        table.write.parquet(os.path.join(good, f"{name}.parquet"))
+    output = os.path.join(scratch_dir, "published")
+    blocked = marts.publish_checked_marts(spark, raw, output).collect()
+    assert {(r.published, r.failed_checks) for r in blocked} == {(False, "missing_ended_at")}
+    assert not os.path.exists(os.path.join(output, "mart_monthly_churn"))
+    built = marts.publish_checked_marts(spark, good, output).collect()
+    assert {(r.published, r.failed_checks) for r in built} == {(True, None)}
+    tables = lambda: {r.mart_name: sorted(spark.read.parquet(os.path.join(output, r.mart_name)).collect()) for r in built}
+    before = tables()
+    assert {name: len(rows) for name, rows in before.items()} == {r.mart_name: r.row_count for r in built}
+    marts.publish_checked_marts(spark, raw, output).collect()
+    assert tables() == before
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_current_marts_follow_the_change_feed(spark, data_dir, scratch_dir, folder):
     location = os.path.join(data_dir, folder)
