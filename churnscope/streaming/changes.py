@@ -43,8 +43,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
-def _latest_complete_base(spark: SparkSession, base_dir: str) -> int | None:
-    """Newest ``upto`` of a compacted base whose write committed (has ``_SUCCESS``)."""
+def _latest_complete_base(spark: SparkSession, base_dir: str, before: int | None = None) -> int | None:
+    """Newest ``upto`` (below ``before``) of a compacted base whose write committed (has ``_SUCCESS``)."""
     if not _exists(spark, base_dir):
         return None
     jvm_path, fs = _fs(spark, base_dir)
@@ -53,15 +53,15 @@ def _latest_complete_base(spark: SparkSession, base_dir: str) -> int | None:
         name = status.getPath().getName()
         if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
             done.append(int(name.split("=", 1)[1]))
-    return max(done) if done else None
+    return max((n for n in done if before is None or n < before), default=None)
 
 
-def _read_versions(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, DataFrame | None]:
+def _read_versions(spark: SparkSession, table_dir: str, before: int | None = None) -> tuple[DataFrame | None, DataFrame | None]:
     """``(base, log)`` versions stored under ``table_dir``; either may be missing."""
     base = log = None
     base_dir = os.path.join(table_dir, "base")
     log_dir = os.path.join(table_dir, "log")
-    upto = _latest_complete_base(spark, base_dir)
+    upto = _latest_complete_base(spark, base_dir, before)
     if upto is not None:
         base = spark.read.parquet(os.path.join(base_dir, f"upto={upto}")).select("subscription_id", "v")
     if _exists(spark, log_dir):
@@ -72,10 +72,10 @@ def _read_versions(spark: SparkSession, table_dir: str) -> tuple[DataFrame | Non
     return base, log
 
 
-def current_versions(spark: SparkSession, snapshot: DataFrame, table_dir: str) -> DataFrame:
-    """Newest version per subscription (tombstones included) over snapshot, base and log."""
+def current_versions(spark: SparkSession, snapshot: DataFrame, table_dir: str, before: int | None = None) -> DataFrame:
+    """Newest version per subscription (tombstones included) over snapshot, base and log. ``before`` leaves out bases from that batch on."""
     versions = changes.snapshot_versions(snapshot.select(*schemas.SUBSCRIPTION_COLUMNS))
-    base, log = _read_versions(spark, table_dir)
+    base, log = _read_versions(spark, table_dir, before)
     for part in (base, log):
         if part is not None:
             versions = versions.unionByName(part)
@@ -88,7 +88,8 @@ def read_current_subscriptions(spark: SparkSession, snapshot: DataFrame, table_d
 
 
 def _compact(spark: SparkSession, snapshot: DataFrame, table_dir: str, upto: int) -> None:
-    folded = current_versions(spark, snapshot, table_dir)
+    # A replayed batch writes its base again, so it must not read that base.
+    folded = current_versions(spark, snapshot, table_dir, before=upto)
     folded.write.mode("overwrite").parquet(os.path.join(table_dir, "base", f"upto={upto}"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from churnscope import schemas
 from churnscope.plans import dashboard, jobs, marts
 from churnscope.sources import ingest
+from churnscope.sources.tables import load_tables
 from churnscope.streaming import changes as streaming
 from oracle import compare
 
@@ -132,6 +133,11 @@ def test_stream_resumes_and_matches_batch_merge(spark, data_dir, scratch_dir):
             os.link(os.path.join(pieces[1], name), os.path.join(landing, f"again-{name}"))
     got = streaming.stream_subscription_changes(spark, location, state, feed_path=landing, max_files_per_trigger=1)
     assert not compare(got.collect(), expected, got.columns)
+    # A batch that compacts is replayed after its base was written.
+    snapshot, table = load_tables(spark, location).subscriptions, os.path.join(state, "table")
+    for _ in range(2):
+        streaming._compact(spark, snapshot, table, 2)
+    assert not compare(streaming.read_current_subscriptions(spark, snapshot, table).collect(), expected, got.columns)
 
 
 def test_streamed_monthly_matches_current_state(spark, data_dir, scratch_dir):
