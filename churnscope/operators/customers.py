@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions import months as mo
 from churnscope.functions import rates
 from churnscope.operators.activity import churn_events
+from churnscope.operators.ranking import SLICE, TARGET_ROWS_PER_SLICE, add_carried, add_slices
 
 
 def cohort_retention(clean: DataFrame, as_of=mo.DEFAULT_AS_OF) -> DataFrame:
@@ -62,3 +63,36 @@ def winback_list(clean: DataFrame, accounts: DataFrame, plans: DataFrame, as_of=
         "billing_cycle",
         "price_usd",
     )
+
+
+def comparable_name(name: Column) -> Column:
+    """``name`` in lower case, with single spaces between its words and none around them."""
+    return F.trim(F.regexp_replace(F.lower(name), "[\\x09-\\x0D\\x20]+", " "))
+
+
+def reopened_accounts(clean: DataFrame, accounts: DataFrame, lost: DataFrame, as_of=mo.DEFAULT_AS_OF, target_rows: int = TARGET_ROWS_PER_SLICE) -> DataFrame:
+    """Lost accounts whose customer came back under another account of the same name.
+
+    ``lost`` has ``account_id`` and ``last_churned_at``, such as :func:`winback_list`. The successor
+    is the account that started first after the churn (of several, the smallest id).
+
+    Starts and churns of a name go in one order of time, the latest first. The successor is then
+    the least start so far, a running minimum that is carried between slices of a very common
+    name, so accounts of one name are never paired with each other. An account can itself start
+    after its last churn, if its data has an end before the start. It then asks a second time,
+    for the first start after its own.
+    """
+    names = accounts.select("account_id", comparable_name(F.col("company_name")).alias("name")).where("name <> ''").distinct()
+    first = clean.groupBy("account_id").agg(F.min("started_at").alias("at"))
+    starts = first.where(F.col("at") <= mo.instant_lit(as_of)).select("account_id", "at", F.struct("at", "account_id").alias("start"))
+    churned = lost.select("account_id", "last_churned_at")
+    own = churned.join(first, "account_id").where("at > last_churned_at").select("account_id", "at", F.col("account_id").alias("after_id"), "last_churned_at")
+    asked = churned.select("account_id", F.col("last_churned_at").alias("at"), F.lit(None).cast("long").alias("after_id"), "last_churned_at").unionByName(own)
+    events = starts.unionByName(asked, allowMissingColumns=True).join(names, "account_id").withColumn("before", F.timestamp_micros(-F.unix_micros("at")))
+
+    # Starts at the very time of a churn aren't after it, so they follow it here. Who asks again comes right before its own start.
+    latest_first = Window.partitionBy("name", SLICE).orderBy("before", F.coalesce("after_id", F.when(F.col("start").isNotNull(), F.col("account_id"))).desc_nulls_first(), F.col("start").isNotNull())
+    sliced = add_carried(add_slices(events, "name", "before", target_rows), "name", "later", F.col("start"), F.min)
+    nearest = F.coalesce(F.min("start").over(latest_first.rowsBetween(Window.unboundedPreceding, -1)), "later")
+    found = sliced.withColumn("next", nearest).where("last_churned_at is not null and next.account_id <> account_id")
+    return found.groupBy("account_id", "last_churned_at").agg(F.min("next").alias("next")).select("account_id", "last_churned_at", F.col("next.account_id").alias("new_account_id"), F.col("next.at").alias("returned_at"))

@@ -8,12 +8,14 @@ decides whether to show, write or count the result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope import schemas
 from churnscope.functions import months as mo
-from churnscope.operators import activity, changes, churn, customers, hierarchy, lifetimes, movements, overlaps, quality, ranking, reports, restatement, staging
+from churnscope.operators import activity, changes, churn, churn_risk, customers, hierarchy, lifetimes, movements, overlaps, plan_paths, quality, ranking, reports, restatement, staging
 from churnscope.plans.workspace import ensure_checkpoint_dir, fresh_dir, written_once
 from churnscope.sources.tables import BillingTables, load_tables
 
@@ -210,6 +212,36 @@ def winback_list(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF) ->
     return customers.winback_list(_clean(t), staging.clean_accounts(t.accounts), staging.plan_catalog(t.plans), as_of)
 
 
+def reopened_accounts(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF) -> DataFrame:
+    t = _tables(spark, location)
+    clean, accounts = _clean(t), staging.clean_accounts(t.accounts)
+    lost = customers.winback_list(clean, accounts, staging.plan_catalog(t.plans), as_of)
+    return customers.reopened_accounts(clean, accounts, lost, as_of)
+
+
+def frequent_plan_paths(spark: SparkSession, location: str, min_share_pct: float = 0.2) -> DataFrame:
+    return plan_paths.frequent_plan_paths(_with_plan(_tables(spark, location)), min_share_pct)
+
+
+def churn_risk_scores(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, learn_months: int = 12, output: str | None = None) -> DataFrame:
+    """Score the accounts active at the start of ``as_of``'s month, learning from the ``learn_months`` before it.
+
+    ``output``, a new folder, gets ``account_months`` and ``quality``: how well a model that hasn't
+    seen the last full month ranks that month's accounts, and how many it expects to churn.
+    """
+    output = output or fresh_dir(spark, "churn-risk")
+    path = os.path.join(output, "account_months")
+    t = _tables(spark, location)
+    rows_with_cycle = _clean(t).join(staging.plan_catalog(t.plans).select("plan_id", "billing_cycle"), "plan_id", "left")
+    churn_risk.account_months(rows_with_cycle, as_of, learn_months + 1).write.parquet(path)
+    rows, this_month = spark.read.parquet(path), mo.window(as_of, 1).last
+    last_full = rows.where(F.col("month") == this_month - 1)
+    earlier = churn_risk.learn_churn_risk(rows.where(F.col("month") < this_month - 1))
+    churn_risk.risk_quality(churn_risk.churn_risk_scores(last_full, earlier)).write.parquet(os.path.join(output, "quality"))
+    scored = churn_risk.churn_risk_scores(rows.where(F.col("month") == this_month), churn_risk.learn_churn_risk(rows))
+    return scored.select("account_id", "churn_probability")
+
+
 def churn_by_tier(spark: SparkSession, location: str, as_of=mo.DEFAULT_AS_OF, months: int = 6) -> DataFrame:
     t = _tables(spark, location)
     return churn.churn_by_tier(_all_with_plan(t), as_of, months, customers=_customers(t))

@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope import schemas
+from churnscope.functions.months import MICROS_PER_SECOND, utc_date
 from churnscope.plans.workspace import fresh_dir
 from churnscope.sources.tables import read_table
 
+CHANGE_OPS = ["insert", "update", "delete"]
+
 # NOT NULL columns enforced on load, per table.
 LOAD_NOT_NULL = {
     "plans": ["plan_id", "plan_name", "billing_cycle"],
@@ -121,3 +124,57 @@ def ingest_billing_tables(spark: SparkSession, location: str, output: str | None
         )
         .orderBy("table_name")
     )
+
+
+def screen_changes(feed: DataFrame, accounts: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each change of ``feed`` once, as first received, with ``reasons``: an empty array means that it loads.
+
+    A delete only needs a valid ``op``. Rejecting one for anything else would revive its subscription.
+    """
+    others = [c.name for c in schemas.SUBSCRIPTION_CHANGES if c.name not in ("change_id", "received_at")]
+    first = feed.groupBy("change_id").agg(F.min(F.struct("received_at", *others)).alias("r")).select("change_id", "r.*")
+    known = [parent.select(key).distinct().withColumn(f"_has_{key}", F.lit(True)) for key, parent in (("account_id", accounts), ("plan_id", plans))]
+    rows = first.join(known[0], "account_id", "left").join(known[1], "plan_id", "left")
+    valid_op = F.coalesce(F.col("op").isin(CHANGE_OPS), F.lit(False))
+    needed = {
+        "relationship:account_id": F.col("_has_account_id").isNull(),
+        "relationship:plan_id": F.col("_has_plan_id").isNull(),
+        "accepted:status": ~F.coalesce(F.col("status").isin(schemas.SUBSCRIPTION_STATUSES), F.lit(False)),
+    }
+    checks = [F.when(~valid_op, F.lit("accepted:op"))]
+    checks += [F.when(F.col("op").isin("insert", "update") & broken, F.lit(reason)) for reason, broken in needed.items()]
+    return rows.select(*schemas.SUBSCRIPTION_CHANGES.names, F.array_compact(F.array(*checks)).alias("reasons"))
+
+
+def ingest_subscription_changes(spark: SparkSession, location: str, output: str | None = None, late_after_seconds: int = 3600) -> DataFrame:
+    """Load the subscription change feed from ``location`` into ``output`` and report each UTC day of arrival.
+
+    Writes ``output/subscription_changes`` and ``output/quarantine`` (rejected changes with their
+    ``reasons``), each replacing an earlier load, so that loading a feed again changes nothing
+    (default: a fresh folder under the shared checkpoint directory). ``rows_read`` of a day are
+    ``rows_repeated`` (further deliveries of a change), ``rows_rejected`` and ``rows_loaded``.
+    ``late_rows`` were loaded, but came more than ``late_after_seconds`` after the change.
+    """
+    output = output or fresh_dir(spark, "change-ingest")
+    path = {name: os.path.join(output, name) for name in ("_screened", "subscription_changes", "quarantine")}
+    feed = read_table(spark, location, "subscription_changes")
+    screen_changes(feed, read_table(spark, location, "accounts"), read_table(spark, location, "plans")).write.mode("overwrite").parquet(path["_screened"])
+    screened = spark.read.parquet(path["_screened"])
+    loads = F.size("reasons") == 0
+    screened.where(loads).drop("reasons").write.mode("overwrite").parquet(path["subscription_changes"])
+    screened.where(~loads).write.mode("overwrite").parquet(path["quarantine"])
+
+    day = utc_date(F.col("received_at")).alias("received_date")
+    delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
+    late = loads & (delay > F.lit(late_after_seconds * MICROS_PER_SECOND))
+    read = feed.groupBy(day).agg(F.count("*").alias("read"), *[F.lit(0).cast("long").alias(c) for c in ("rejected", "loaded", "late")])
+    judged = screened.groupBy(day).agg(F.lit(0).cast("long").alias("read"), F.count_if(~loads).alias("rejected"), F.count_if(loads).alias("loaded"), F.count_if(late).alias("late"))
+    days = read.unionByName(judged).groupBy("received_date").agg(*[F.sum(c).alias(c) for c in ("read", "rejected", "loaded", "late")])
+    return days.select(
+        "received_date",
+        F.col("read").alias("rows_read"),
+        (F.col("read") - F.col("rejected") - F.col("loaded")).alias("rows_repeated"),
+        F.col("rejected").alias("rows_rejected"),
+        F.col("loaded").alias("rows_loaded"),
+        F.col("late").alias("late_rows"),
+    ).orderBy("received_date")

@@ -1,5 +1,6 @@
 """Jobs that write tables: ingest, mart builds and tests, dashboard, and the change stream."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -31,6 +32,28 @@ def test_ingest_loaded_plus_rejected_is_distinct_read(spark, data_dir, scratch_d
     assert quarantine.filter(F.size("reasons") == 0).count() == 0
 
 
+def test_changes_load_again_without_a_difference(spark, data_dir, scratch_dir):
+    location = os.path.join(data_dir, "odd")
+    tables = ("subscription_changes", "quarantine")
+    written = lambda: [sorted(spark.read.parquet(os.path.join(scratch_dir, name)).toJSON().collect()) for name in tables]
+    report = ingest.ingest_subscription_changes(spark, location, scratch_dir).collect()
+    before = written()
+    assert ingest.ingest_subscription_changes(spark, location, scratch_dir).collect() == report
+    assert written() == before
+    assert [sum(r.rows_loaded for r in report), sum(r.rows_rejected for r in report)] == [len(rows) for rows in before]
+
+
+def test_changes_are_screened_by_operation(spark):
+    # Made-up deliveries: good, repeated a day later, and one for each reason; a delete needs nothing but its op.
+    at, late = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    rows = [(1, "insert", 1, 1, 1, "active", late), (1, "insert", 1, 1, 1, "active", at), (2, "Insert", 1, 1, 1, "active", at), (3, "update", 1, 9, None, "Active", at), (4, "delete", 1, None, 9, "gone", at), (5, None, 1, 1, 1, "active", at)]
+    feed = spark.createDataFrame([(*r[:6], at, None, at, r[6]) for r in rows], schemas.SUBSCRIPTION_CHANGES)
+    accounts, plans = spark.sql("select 1L account_id union all select 1L"), spark.sql("select 1L plan_id")
+    found = {r.change_id: (r.received_at, r.reasons) for r in ingest.screen_changes(feed, accounts, plans).collect()}
+    unknown = ["relationship:account_id", "relationship:plan_id", "accepted:status"]
+    assert found == {1: (at, []), 2: (at, ["accepted:op"]), 3: (at, unknown), 4: (at, []), 5: (at, ["accepted:op"])}
+
+
 def test_marts_build_publish_and_test(spark, data_dir, scratch_dir):
     location = os.path.join(data_dir, "sf0.001")
     built = {r.mart_name: r.row_count for r in marts.build_churn_marts(spark, location, scratch_dir).collect()}
