@@ -167,7 +167,12 @@ def monthly_churn_rolling(
     arithmetic, rounded half away from zero.
     """
     win = mo.window(as_of, months)
-    grid = month_grid(monthly_counts(clean, win, key, include_paused, customers=customers), win)
+    return rolling_churn_of_counts(monthly_counts(clean, win, key, include_paused, customers=customers), win, window_months)
+
+
+def rolling_churn_of_counts(counts: DataFrame, win: mo.MonthWindow, window_months: int = 3) -> DataFrame:
+    """The table of :func:`monthly_churn_rolling` from counts such as those of :func:`monthly_counts`."""
+    grid = month_grid(counts, win)
     w = Window.orderBy("_m")
     terms = [(F.col("churned"), F.col("active"))]
     for back in range(1, window_months):

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from churnscope import schemas
 from churnscope.functions import months as mo
 from churnscope.operators import changes, churn, staging
-from churnscope.plans.workspace import fresh_dir
+from churnscope.plans.workspace import fresh_dir, written_once
 
 COMPACT_EVERY = 20
 
@@ -135,6 +135,47 @@ def start_change_stream(
     return writer.start()
 
 
+def touched_states(spark: SparkSession, snapshot: DataFrame, table_dir: str, since: int, upto: int) -> DataFrame:
+    """All subscriptions of the accounts that batches after ``since`` up to ``upto`` touch: ``(subscription_id, account_id, before, after)``.
+
+    ``before`` and ``after`` are a subscription's newest versions at ``since`` and ``upto``. There is one
+    row for each touched account that either belongs to. Only versions of these subscriptions are
+    shuffled; the rest of the table is scanned and left out.
+    """
+    base_dir = os.path.join(table_dir, "base")
+    base = _latest_complete_base(spark, base_dir, since + 1)
+    log = spark.read.parquet(os.path.join(table_dir, "log")).where(F.col("batch") <= upto)
+    versions = changes.snapshot_versions(snapshot.select(*schemas.SUBSCRIPTION_COLUMNS)).withColumn("new", F.lit(False))
+    if base is not None:
+        folded = spark.read.parquet(os.path.join(base_dir, f"upto={base}")).select("subscription_id", "v", F.lit(False).alias("new"))
+        versions, log = versions.unionByName(folded), log.where(F.col("batch") > base)
+    versions = versions.unionByName(log.select("subscription_id", "v", (F.col("batch") > since).alias("new")))
+
+    changed = versions.where("new").select("subscription_id").distinct()
+    touched = versions.join(changed, "subscription_id", "left_semi").select(F.col("v.account_id").alias("account_id")).distinct()
+    members = versions.withColumn("account_id", F.col("v.account_id")).join(touched, "account_id", "left_semi").select("subscription_id").distinct()
+    newest = versions.join(members, "subscription_id", "left_semi").groupBy("subscription_id").agg(F.max(F.when(~F.col("new"), F.col("v"))).alias("before"), F.max("v").alias("after"))
+    owners = F.array_distinct(F.array("before.account_id", "after.account_id"))
+    return newest.withColumn("account_id", F.explode(owners)).join(touched, "account_id", "left_semi")
+
+
+def _churn_counts(current: DataFrame, accounts: DataFrame, win: mo.MonthWindow) -> DataFrame:
+    """Monthly counts that can be added up over disjoint sets of accounts; the marker counts rows."""
+    clean = staging.clean_subscriptions(current, accounts, dedupe=False)
+    rows = clean.agg(F.count("*").alias("n")).select(F.lit("E").alias("kind"), F.lit(-1).alias("m"), "n")
+    return churn.monthly_counts(clean, win).where("kind <> 'E'").unionByName(rows)
+
+
+def updated_churn_counts(counts: DataFrame, states: DataFrame, accounts: DataFrame, win: mo.MonthWindow) -> DataFrame:
+    """``counts`` after taking out what the accounts of ``states`` added to them before, and adding what they do now."""
+    parts = counts
+    for side, sign in (("before", -1), ("after", 1)):
+        version = F.when(F.col(f"{side}.account_id") == F.col("account_id"), F.col(side)).alias("v")
+        own = _churn_counts(changes.current_rows(states.select("subscription_id", version)), accounts, win)
+        parts = parts.unionByName(own.withColumn("n", F.col("n") * sign))
+    return parts.groupBy("kind", "m").agg(F.sum("n").alias("n")).where("n > 0")
+
+
 def stream_subscription_changes(
     spark: SparkSession,
     location: str,
@@ -177,9 +218,11 @@ def stream_current_monthly_churn(
 ) -> DataFrame:
     """Keep the current-state monthly churn table published while the feed streams in.
 
-    After every micro-batch the monthly table is recomputed from the current
-    subscriptions and written to ``output/monthly/batch=<id>``; the latest one is
-    returned. Counts may fall as well as rise: a late replacement row turns a
+    After every micro-batch the monthly table is written to ``output/monthly/batch=<id>``; the
+    latest one is returned. A run counts the whole table once, after its first micro-batch, so
+    that it follows other reporting times and changed accounts. Each further micro-batch only
+    counts the accounts that it touches, before and after, and corrects the monthly counts by
+    the difference. Counts may fall as well as rise: a late replacement row turns a
     counted churn into a plan change, and a delete removes a row.
     """
     output = output or fresh_dir(spark, "monthly-stream")
@@ -187,14 +230,21 @@ def stream_current_monthly_churn(
     accounts = spark.read.schema(schemas.ACCOUNTS).parquet(os.path.join(location, "accounts.parquet"))
     feed = feed_path or os.path.join(location, "subscription_changes.parquet")
     table_dir = os.path.join(output, "table")
-    monthly_dir = os.path.join(output, "monthly")
+    monthly_dir, counts_dir = os.path.join(output, "monthly"), os.path.join(output, "counts")
+    win = mo.window(as_of, months)
 
     published: list[int] = []
 
     def publish(batch_id: int) -> None:
-        current = read_current_subscriptions(spark, snapshot, table_dir)
-        clean = staging.clean_subscriptions(current, accounts, dedupe=False)
-        table = churn.monthly_churn_rolling(clean, as_of, months)
+        if published:
+            earlier = spark.read.parquet(os.path.join(counts_dir, f"upto={published[-1]}"))
+            states = written_once(touched_states(spark, snapshot, table_dir, published[-1], batch_id), "touched-states")
+            counts = updated_churn_counts(earlier, states, accounts, win)
+        else:
+            counts = _churn_counts(read_current_subscriptions(spark, snapshot, table_dir), accounts, win)
+        path = os.path.join(counts_dir, f"upto={batch_id}")
+        counts.write.mode("overwrite").parquet(path)
+        table = churn.rolling_churn_of_counts(spark.read.parquet(path), win)
         table.write.mode("overwrite").parquet(os.path.join(monthly_dir, f"batch={batch_id}"))
         published.append(batch_id)
 

@@ -8,6 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnscope import schemas
+from churnscope.functions import months as mo
+from churnscope.operators import changes, churn, staging
 from churnscope.plans import dashboard, jobs, marts
 from churnscope.sources import ingest
 from churnscope.sources.tables import load_tables
@@ -169,6 +171,29 @@ def test_streamed_monthly_matches_current_state(spark, data_dir, scratch_dir):
     assert got == jobs.current_monthly_churn(spark, location).collect()
 
 
+def test_every_batch_publishes_the_monthly_churn_of_all_changes_so_far(spark, data_dir, scratch_dir):
+    location = os.path.join(data_dir, "odd")
+    t = load_tables(spark, location)
+    landing, output = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "stream")
+    os.makedirs(landing)
+    # Besides the feed, made-up changes: a deleted row, and one that moves to another account.
+    first = t.subscriptions.where("started_at < '2026-06-01' and ended_at is null and status = 'active'").orderBy("subscription_id").limit(2).collect()
+    at = dt.datetime(2027, 6, 1)
+    moved = [(-k, op, r.subscription_id, account, r.plan_id, r.status, r.started_at, None, at, at) for k, (op, r, account) in enumerate([("delete", first[0], first[0].account_id), ("update", first[1], first[0].account_id)])]
+    spark.createDataFrame(moved, schemas.SUBSCRIPTION_CHANGES).coalesce(1).write.parquet(os.path.join(scratch_dir, "moved"))
+    for i, piece in enumerate([*_split_feed(spark, location, os.path.join(scratch_dir, "pieces"), 2), os.path.join(scratch_dir, "moved")]):
+        for name in os.listdir(piece):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(piece, name), os.path.join(landing, f"{i}-{name}"))
+    streaming.stream_current_monthly_churn(spark, location, output, feed_path=landing, max_files_per_trigger=1)
+    table = os.path.join(output, "table")
+    for batch in range(3):
+        log = spark.read.parquet(os.path.join(table, "log")).where(F.col("batch") <= batch).select("subscription_id", "v")
+        current = changes.current_rows(changes.latest_versions(changes.snapshot_versions(t.subscriptions).unionByName(log)))
+        expected = churn.monthly_churn_rolling(staging.clean_subscriptions(current, t.accounts), mo.CURRENT_STATE_AS_OF, 12)
+        assert spark.read.parquet(os.path.join(output, "monthly", f"batch={batch}")).orderBy("cohort_month").collect() == expected.collect()
+
+
 def test_stream_follows_a_changed_reporting_time(spark, data_dir, scratch_dir):
     location = os.path.join(data_dir, "sf0.001")
     streaming.stream_current_monthly_churn(spark, location, output=scratch_dir)
