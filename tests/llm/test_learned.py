@@ -5,12 +5,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from rows import ODD_TEXTS, documents, words
 
 from churnscope.llm.benchmark_leaks import benchmark_leaks, common_length
-from churnscope.llm import toxicity
+from churnscope.llm import quality_votes, toxicity
 from churnscope.llm.quality_rules import judge_quality, keep_good, text_statistics
 from churnscope.llm.quality_votes import quality_scores
 from churnscope.llm.text import read_table
@@ -101,8 +102,6 @@ def test_excerpts_of_items_are_found(spark):
 
 
 def test_common_length():
-    import numpy as np
-
     assert common_length(np.array([1, 2, 3, 4, 2]), np.array([2, 9, 3, 2, 4])) == 3
 
 
@@ -122,3 +121,18 @@ def test_operators_that_learn_on_empty_tables(spark):
     none, labels = documents(spark, ["x"]).limit(0), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert judge_quality(none, labels).count() == quality_scores(none, labels).count() == toxicity_scores(none, labels).count() == 0
     assert benchmark_leaks(none, spark.createDataFrame([(1, "an item of a test")], "item_id long, text string")).count() == 0
+
+
+def test_votes_equal_a_comparison_one_by_one():
+    rng = np.random.default_rng(2)
+    terms, labels = rng.random((60, quality_votes.TERMS), dtype=np.float32), rng.integers(0, 2, 60)
+    voters = quality_votes._fit(terms, labels, 5)
+    asked = rng.random((9, quality_votes.TERMS), dtype=np.float32)
+    base = (labels.sum() + 1) / 62
+    for row, score in zip(asked, voters.scores(asked)):
+        place = row @ voters.projection
+        like = [(max(float(place @ v) / float(np.linalg.norm(place)), 0.0), int(label)) for v, label in zip(voters.vectors, labels)]
+        nearest = sorted(like, reverse=True)[:5]
+        weights = [w**8 for w, _ in nearest]
+        expected = (sum(w for w, (_, label) in zip(weights, nearest) if label) + 1e-6 * base) / (sum(weights) + 1e-6)
+        assert score == pytest.approx(expected, abs=1e-4)
