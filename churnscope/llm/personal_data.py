@@ -172,18 +172,17 @@ def _next_tree(rows: DataFrame) -> Split | None:
     return top._replace(low=low or top.low, high=high or top.high)
 
 
-def learn_trees(documents: DataFrame, sample: int = 20_000) -> tuple[list[Split], float] | None:
+def learn_trees(documents: DataFrame) -> tuple[list[Split], float] | None:
     """Trees whose sum scores a proposed span, and the threshold of that sum.
 
-    Fitted on at most ``sample`` documents, chosen by a hash of their ids; every fourth sets the
-    threshold. None if no threshold is precise enough or nothing was proposed.
+    All documents count. Of every four, chosen by a hash of their ids, three fit the trees and one sets
+    the threshold. Spans with equal features are counted together first, so the trees go over few rows.
+    None if no threshold is precise enough or nothing was proposed.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    chosen = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    share = min(1.0, sample / max(documents.count(), 1))
-    chosen = chosen.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     text, plain_spans = F.col("text"), F.col("plain_spans")
-    spans = chosen.withColumn("plain_spans", _plain_spans(text)).select("doc_id", F.inline(F.concat(_proposed(text, plain_spans), _variants(text, plain_spans))))
+    spans = docs.withColumn("plain_spans", _plain_spans(text)).select("doc_id", F.inline(F.concat(_proposed(text, plain_spans), _variants(text, plain_spans))))
     rows = spans.groupBy((F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0).alias("unseen"), "plain", *FEATURES).agg(F.count("*").alias("n")).checkpoint()
     trees: list[Split] = []
     while len(trees) < TREES:

@@ -60,6 +60,16 @@ def test_variants_of_personal_data_are_added(spark):
     assert right >= 95 and wrong <= 2
 
 
+def test_every_document_is_learned_from(spark):
+    # invented people and orders among very many documents without any numbers
+    texts = [f"Write to ann{k}@example.org soon" if k % 3 else f"Order {k + 1000} 0117 came" for k in range(300)]
+    few = documents(spark, texts).select("doc_id", "text")
+    many = few.unionByName(spark.range(1000, 61_000).selectExpr("id as doc_id", "'nothing' as text"))
+    rounded = lambda learned: re.sub(r"-?[0-9]+\.[0-9]+", lambda m: f"{float(m[0]):.6f}", repr(learned))
+    learned = personal_data.learn_trees(many)
+    assert learned is not None and rounded(learned) == rounded(personal_data.learn_trees(few))
+
+
 def test_secrets(spark):
     part = lambda x: base64.urlsafe_b64encode(x).decode().rstrip("=")
     token = f'{part(json.dumps({"alg": "HS256"}).encode())}.{part(b"claims of a test")}.{part(b"signature")}'
