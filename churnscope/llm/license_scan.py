@@ -47,9 +47,9 @@ NOTICES = {
 #: Lower-cases A to Z and puts a space for every ASCII character that is neither letter nor digit.
 _PLAIN = bytes(int(c) or 32 for c in PLAIN)
 
-_NOTICE = "struct<label: string, first_word: bigint, share: double>"
+_NOTICE = "struct<label: string, first_word: bigint, share: double, blocks: bigint>"
 _RESULT = f"doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, notices array<{_NOTICE}>"
-_NOTICES_TYPE = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("share", pa.float64())]))
+_NOTICES_TYPE = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("share", pa.float64()), ("blocks", pa.int64())]))
 
 
 class Notice(NamedTuple):
@@ -67,14 +67,15 @@ def find_licenses(documents: DataFrame, notices: Mapping[str, Sequence[str]] = N
 
     ``documents`` needs ``doc_id`` (integer) and ``text``; other columns are ignored. ``notices``
     has texts by label; a block of a document matches if it holds ``share`` of a notice's distinct
-    words. A notice within a longer one doesn't count. Words are runs of letters, digits and
+    words. Every place of a notice counts, unless it lies within a longer notice. Words are runs of letters, digits and
     characters beyond ASCII, with A to Z lower-cased.
 
     Returns a row for every row: ``doc_id``; ``n_words``; ``n_base``, the places of ``PHRASES``;
     ``first_word`` and ``last_word``, the first and last of these places, counted in words from 0;
     ``base_labels`` of these phrases and ``labels`` of phrases and notices, sorted and
-    comma-joined; ``score``, 1 for a phrase and else the best notice's share; and ``notices``, the
-    best block of each. A null text is empty and has neither places nor labels.
+    comma-joined; ``score``, 1 for a phrase and else the best notice's share; and ``notices``, all
+    places of notices. Blocks that match and overlap are one place: ``first_word`` and ``share`` are
+    those of the best, ``blocks`` is their number. A null text is empty and has neither places nor labels.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = [(label, _words(text.encode())) for label, own in notices.items() for text in own]
@@ -124,11 +125,11 @@ def _scan(order: dict[bytes, int], notices: list[Notice], phrases: list[tuple[st
         ranks = _ranked(words, order)
         held = np.unique(ranks[ranks >= 0])
         places = [(at, label) for label, phrase in phrases for at in phrase_places(ranks, phrase)]
-        found = [(notices[k], *best_block(ranks, notices[k])) for k in candidates(held, notices, first_words)]
-        found = [(n, start, shared) for n, start, shared in found if shared >= n.needed]
-        outer = [(n, start, shared) for n, start, shared in found if not any(m.length > n.length and at <= start and start + n.length <= at + m.length for m, at, _ in found)]
+        likely = [notices[k] for k in candidates(held, notices, first_words)]
+        found = [(n, matching_places(ranks, n)) for n in likely if best_block(ranks, n)[1] >= n.needed]
+        outer = [(n, place) for n, places_of in found for place in places_of[~_within_longer(places_of[:, 0], n, found)].tolist()]
         base = {label for _, label in places}
-        blocks = [{"label": n.label, "first_word": start, "share": shared / len(n.ranks)} for n, start, shared in outer]
+        blocks = [{"label": n.label, "first_word": start, "share": shared / len(n.ranks), "blocks": number} for n, (start, shared, number) in outer]
         score = 1.0 if base else max((b["share"] for b in blocks), default=0.0)
         starts = [at for at, _ in places]
         return len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(base | {b["label"] for b in blocks})), score, blocks
@@ -164,8 +165,8 @@ def candidates(held: np.ndarray, notices: list[Notice], first_words: dict[int, l
     return out
 
 
-def best_block(ranks: np.ndarray, notice: Notice) -> tuple[int, int]:
-    """Start of the first text block that shares most distinct words with the notice, and how many.
+def shared_words(ranks: np.ndarray, notice: Notice) -> np.ndarray:
+    """How many distinct words each text block shares with the notice, by the block's start.
 
     A word adds one to all blocks that hold it but not its last occurrence before.
     """
@@ -177,6 +178,38 @@ def best_block(ranks: np.ndarray, notice: Notice) -> tuple[int, int]:
     change = np.zeros(len(ranks) + 1, np.int64)
     np.add.at(change, np.maximum(np.maximum(before, at - notice.length) + 1, 0), 1)
     np.add.at(change, at + 1, -1)
-    shared = np.cumsum(change)
+    return np.cumsum(change)
+
+
+def best_block(ranks: np.ndarray, notice: Notice) -> tuple[int, int]:
+    """Start of the first text block that shares most distinct words with the notice, and how many."""
+    shared = shared_words(ranks, notice)
     start = int(shared.argmax())
     return start, int(shared[start])
+
+
+def matching_places(ranks: np.ndarray, notice: Notice) -> np.ndarray:
+    """All places where blocks share enough with the notice: rows of the best block's start, its shared words and the number of blocks.
+
+    A place is the best of the blocks that overlap the next one that matches, and takes in all that overlap it.
+    """
+    shared = shared_words(ranks, notice)
+    starts, out, k = np.flatnonzero(shared >= notice.needed), [], 0
+    while k < len(starts):
+        overlapping = starts[k : np.searchsorted(starts, starts[k] + notice.length)]
+        best = overlapping[shared[overlapping].argmax()]
+        following = int(np.searchsorted(starts, best + notice.length))
+        out.append((best, shared[best], following - k))
+        k = following
+    return np.array(out, np.int64).reshape(-1, 3)
+
+
+def _within_longer(starts: np.ndarray, notice: Notice, found: list[tuple[Notice, np.ndarray]]) -> np.ndarray:
+    """Which blocks of the notice lie within a place of a longer notice."""
+    inside = np.zeros(len(starts), bool)
+    for longer, places in found:
+        if longer.length > notice.length:
+            # Places of one notice don't overlap, so only the last one up to a start can hold the block.
+            last = np.searchsorted(places[:, 0], starts, "right") - 1
+            inside |= (last >= 0) & (starts + notice.length <= places[last, 0] + longer.length)
+    return inside

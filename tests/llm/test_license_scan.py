@@ -50,5 +50,13 @@ def test_blocks_count_repeated_words_once():
     assert best_block(np.array([-1, -1]), notice) == (0, 0)
 
 
+def test_every_place_of_a_notice_counts(spark):
+    by, by_sa = "licensed under CC BY", "licensed under CC BY-SA"
+    texts = [f"{by_sa} one {by}", f"{by} one two {by} three {by}", f"{by_sa}, {by_sa}"]
+    found = {r.doc_id: r for r in find_licenses(documents(spark, texts)).collect()}
+    assert [found[k].labels for k in range(3)] == ["cc-by,cc-by-sa", "cc-by", "cc-by-sa"]
+    assert [sorted((n.first_word, n.label) for n in found[k].notices) for k in range(3)] == [[(0, "cc-by-sa"), (6, "cc-by")], [(0, "cc-by"), (6, "cc-by"), (11, "cc-by")], [(0, "cc-by-sa"), (5, "cc-by-sa")]]
+
+
 def test_no_documents(spark):
     assert find_licenses(documents(spark, ["x"]).limit(0)).count() == 0
