@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from churnscope.functions import months as mo
 from churnscope.operators.staging import FLAG
 
+#: Months whose bits go into one BIGINT.
+MONTHS_IN_SET = 62
+
 
 def live_month_range(win: mo.MonthWindow, include_paused: bool = False) -> tuple[Column, Column, Column]:
     """``(first, last, ok)`` month indexes of the window in which the row is live at month start."""
@@ -30,10 +33,30 @@ def live_month_range(win: mo.MonthWindow, include_paused: bool = False) -> tuple
     return first, last, ok
 
 
-def live_months(win: mo.MonthWindow, include_paused: bool = False) -> Column:
-    """Array of window month indexes at whose start the row is live (empty if none)."""
-    first, last, ok = live_month_range(win, include_paused)
-    return F.when(ok, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+def month_sets(spans: DataFrame, keys: list[str], since: int = 0) -> DataFrame:
+    """For each key the distinct months from ``first`` to ``last`` of its rows, for :func:`listed_months`.
+
+    Months are gathered as bits, counted from month ``since``. A key thus takes one row for each
+    ``MONTHS_IN_SET`` months while it is aggregated and joined, instead of one for each month.
+    """
+    size, one = F.lit(MONTHS_IN_SET), F.lit(1).cast("bigint")
+    number = lambda month: F.floor((F.col(month) - since) / size)
+    begin = F.col("_set") * size + F.lit(since)
+    bit = lambda place: F.call_function("shiftleft", one, place.cast("int"))
+    months = bit(F.least(F.col("last") - begin + 1, size)) - bit(F.greatest(F.col("first") - begin, F.lit(0)))
+    return (
+        spans.where("first <= last")
+        .select(*keys, "first", "last", F.explode(F.sequence(number("first"), number("last"))).alias("_set"))
+        .groupBy(*keys, "_set")
+        .agg(F.bit_or(months).alias("_months"))
+    )
+
+
+def listed_months(sets: DataFrame, since: int = 0) -> DataFrame:
+    """The rows of :func:`month_sets`, one for each of their months ``_m``."""
+    listed = sets.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("_months")) - 1)))
+    month = F.col("_set") * MONTHS_IN_SET + F.col("_bit") + since
+    return listed.where(F.getbit("_months", F.col("_bit")) == 1).withColumn("_m", month.cast("int")).drop("_set", "_months", "_bit")
 
 
 def is_true_churn() -> Column:

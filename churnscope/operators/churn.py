@@ -1,9 +1,9 @@
 """Churn metrics: monthly, rolling, by plan and tier, revenue, first versus re-churn.
 
-Monthly churn in one pass: every clean row emits ``(kind, month, account)`` cells
--- one per window month it is live at the start of (``A``), one for the month of a
+Monthly churn in one pass: every clean row emits ``(kind, first, last, account)`` spans
+-- the window months it is live at the start of (``A``), the month of a
 true cancellation (``C``) and a marker (``E``) that only records that the input is
-not empty. Distinct cells are combined map-side, counted per ``(kind, month)``, and
+not empty. An account's distinct months are combined map-side, counted per ``(kind, month)``, and
 the at most ``2 * months + 1`` counts are laid onto the month calendar in a
 single small row. There is no join against a month table, no nested loop and
 no second scan of the input.
@@ -22,14 +22,14 @@ from churnscope.operators.staging import FLAG
 MONTHLY_COLUMNS = ["cohort_month", "active_start", "churned", "churn_rate_pct"]
 
 
-def _activity_cells(
+def _activity_spans(
     rows: DataFrame,
     win: mo.MonthWindow,
     key: str,
     include_paused: bool,
     keyed_marker: bool = False,
 ) -> DataFrame:
-    """``(kind, m, k)`` cells: live months (A), the churn month (C), and an input marker (E).
+    """``(kind, first, last, k)`` spans of months: live months (A), the churn month (C), and an input marker (E).
 
     Three branches over the same lazy input. The live branch needs no plan-change
     flag, so its join is pruned away, and its time filter reaches the scan; the
@@ -42,22 +42,18 @@ def _activity_cells(
     carries the key, so that it survives a later restriction to customer keys
     only when a customer row exists.
     """
-    cell = "struct<kind:string,m:int,k:bigint>"
     k = F.col(key).cast("bigint")
-    live = F.transform(
-        activity.live_months(win, include_paused),
-        lambda m: F.struct(F.lit("A").alias("kind"), m.alias("m"), k.alias("k")),
-    )
-    live_cells = rows.filter(win.may_be_live()).select(F.explode(live.cast(f"array<{cell}>")).alias("c")).select("c.kind", "c.m", "c.k")
+    span = lambda kind, first, last, of=k: [F.lit(kind).alias("kind"), first.alias("first"), last.alias("last"), of.alias("k")]
+    first, last, live = activity.live_month_range(win, include_paused)
+    live_spans = rows.filter(win.may_be_live()).filter(live).select(*span("A", first, last))
     marker_key = k if keyed_marker else F.lit(None).cast("bigint")
-    marker = rows.select(F.lit("E").alias("kind"), F.lit(-1).alias("m"), marker_key.alias("k"))
-    marker = marker.distinct() if keyed_marker else marker.limit(1)
-    churn_cells = rows.filter(
+    marker = rows.select(*span("E", F.lit(win.first), F.lit(win.first), marker_key))
+    marker = marker if keyed_marker else marker.limit(1)
+    churn_month = mo.month_index(F.col("ended_at"))
+    churn_spans = rows.filter(
         (F.col("status") == F.lit("cancelled")) & F.col("ended_at").isNotNull() & win.contains(F.col("ended_at"))
-    ).filter(~F.col(FLAG)).select(
-        F.lit("C").alias("kind"), mo.month_index(F.col("ended_at")).alias("m"), k.alias("k")
-    )
-    return live_cells.unionByName(churn_cells).unionByName(marker)
+    ).filter(~F.col(FLAG)).select(*span("C", churn_month, churn_month))
+    return live_spans.unionByName(churn_spans).unionByName(marker)
 
 
 def distinct_count(col: str, sketch_lg_k: int | None = None) -> Column:
@@ -84,21 +80,24 @@ def monthly_counts(
     """``(kind, m, n)``: distinct ``key`` values live at month start (A) or churned (C), plus the marker E.
 
     With ``customers`` (a frame of customer ``account_id`` values), ``clean`` may
-    hold the flagged rows of all accounts: cells are de-duplicated first, which
-    collapses even a very large account to at most ``2 * months + 1`` cells per
-    task, and only then restricted to customers. The full rows are never
-    shuffled by account.
+    hold the flagged rows of all accounts: months are made distinct first, which
+    collapses even a very large account to a few rows per task, and only then
+    restricted to customers. The full rows are never shuffled by account.
+    A sketch needs no distinct months, so nothing is shuffled by account for it.
     """
-    if customers is None:
-        cells = _activity_cells(clean, win, key, include_paused)
-        counted = distinct_count("k", sketch_lg_k)
-        return cells.groupBy("kind", "m").agg(F.coalesce(counted, F.lit(0)).cast("bigint").alias("n"))
-    cells = _activity_cells(clean, win, key, include_paused, keyed_marker=True).distinct()
-    kept = cells.join(customers.select(F.col("account_id").cast("bigint").alias("k")), "k", "left_semi")
-    counted = F.count(F.lit(1)) if sketch_lg_k is None else distinct_count("k", sketch_lg_k)
-    return kept.groupBy("kind", "m").agg(
-        F.when(F.col("kind") == F.lit("E"), F.lit(0)).otherwise(F.coalesce(counted, F.lit(0))).cast("bigint").alias("n")
-    )
+    spans = _activity_spans(clean, win, key, include_paused, keyed_marker=customers is not None)
+    if sketch_lg_k is None:
+        cells = activity.month_sets(spans, ["kind", "k"], since=win.first)
+        counted = F.count("k")
+    else:
+        cells = spans.select("kind", "k", F.explode(F.sequence("first", "last")).alias("_m"))
+        counted = F.coalesce(distinct_count("k", sketch_lg_k), F.lit(0))
+    if customers is not None:
+        cells = cells.join(customers.select(F.col("account_id").cast("bigint").alias("k")), "k", "left_semi")
+    if sketch_lg_k is None:
+        cells = activity.listed_months(cells, since=win.first)
+    month = F.when(F.col("kind") == F.lit("E"), F.lit(-1)).otherwise(F.col("_m"))
+    return cells.groupBy("kind", month.alias("m")).agg(F.when(F.col("kind") == F.lit("E"), F.lit(0)).otherwise(counted).cast("bigint").alias("n"))
 
 
 def _count_of(cells: Column, kind: str) -> Column:
