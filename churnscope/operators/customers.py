@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions import months as mo
 from churnscope.functions import rates
-from churnscope.operators.activity import churn_events
+from churnscope.operators.activity import churn_events, listed_months, month_sets
 from churnscope.operators.ranking import SLICE, TARGET_ROWS_PER_SLICE, add_carried, add_slices
 
 
@@ -22,8 +22,8 @@ def cohort_retention(clean: DataFrame, as_of=mo.DEFAULT_AS_OF) -> DataFrame:
     joined = rows.groupBy("account_id").agg(mo.month_index(F.min("started_at")).alias("cohort")).filter(F.col("cohort") < last)
     begin = mo.month_index(F.col("started_at")) + 1
     end = F.least(F.coalesce(mo.month_index(F.col("ended_at")), F.lit(last)), F.lit(last))
-    live = rows.filter(begin <= end).select("account_id", F.explode(F.sequence(begin, end)).alias("_m")).distinct()
-    retained = live.join(joined, "account_id").groupBy("cohort", "_m").agg(F.count("*").alias("retained"))
+    live = month_sets(rows.select("account_id", begin.alias("first"), end.alias("last")), ["account_id"])
+    retained = listed_months(live.join(joined, "account_id")).groupBy("cohort", "_m").agg(F.count("*").alias("retained"))
     sizes = joined.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     curve = sizes.withColumn("_m", F.explode(F.sequence(F.col("cohort") + 1, F.lit(last)))).join(retained, ["cohort", "_m"], "left")
     kept = F.coalesce("retained", F.lit(0)).cast("bigint")
