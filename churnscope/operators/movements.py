@@ -18,30 +18,20 @@ MONEY = "decimal(20,2)"
 def mrr_movements(with_plan: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
     """Opening to closing revenue of each window month: new, expansion, contraction and churned.
 
-    ``with_plan`` must hold exact copies once, since every seat's price counts. Revenue is
-    summed per account and month start first. Each sum then serves as the opening of its
-    month and the closing of the month before, so no self-join is needed.
+    ``with_plan`` must hold exact copies once, since every seat's price counts. Each account
+    gets one row with its revenue at every month start, in cents; rows aren't multiplied by
+    months before that. Each sum then serves as the opening of its month and the closing of
+    the month before, so no self-join is needed.
     """
     win = mo.window(as_of, months)
     starts = mo.MonthWindow(win.as_of.replace(day=1) + dt.timedelta(days=32), win.months + 1)
     first, last, live = live_month_range(starts)
-    price = F.coalesce("price_usd", F.lit(0)).cast(MONEY)
-    at_start = (
-        with_plan.filter(starts.may_be_live())
-        .filter(live)
-        .select(F.explode(F.sequence(first, last)).alias("_m"), "account_id", price.alias("mrr"))
-        .groupBy("_m", "account_id")
-        .agg(F.sum("mrr").cast(MONEY).alias("mrr"))
-    )
-    nothing = F.lit(None).cast(MONEY)
-    as_opening = F.struct(F.col("_m").alias("month"), F.col("mrr").alias("opening"), nothing.alias("closing"))
-    as_closing = F.struct((F.col("_m") - 1).alias("month"), nothing.alias("opening"), F.col("mrr").alias("closing"))
-    accounts = (
-        at_start.select("account_id", F.inline(F.array(as_opening, as_closing)))
-        .filter(F.col("month").between(win.first, win.last))
-        .groupBy("month", "account_id")
-        .agg(F.max("opening").alias("opening"), F.max("closing").alias("closing"))
-    )
+    cents = (F.coalesce("price_usd", F.lit(0)).cast(MONEY) * 100).cast("bigint")
+    seats = with_plan.filter(starts.may_be_live()).filter(live).select("account_id", first.alias("first"), last.alias("last"), cents.alias("cents"))
+    at_starts = seats.groupBy("account_id").agg(*[F.sum(F.when(F.lit(m).between(F.col("first"), F.col("last")), F.col("cents"))).alias(f"at_{m}") for m in range(starts.first, starts.last + 1)])
+    money = lambda m: (F.col(f"at_{m}").cast("decimal(20,0)") / 100).cast(MONEY)
+    by_month = F.array(*[F.struct(F.lit(m).alias("month"), money(m).alias("opening"), money(m + 1).alias("closing")) for m in range(win.first, win.last + 1)])
+    accounts = at_starts.select(F.inline(by_month))
     opening, closing = F.col("opening"), F.col("closing")
     sums = {
         "opening_mrr": opening,

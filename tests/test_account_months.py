@@ -1,6 +1,24 @@
 """Reports over many months keep one row for each account, or one for years of months, until accounts are counted."""
 
-from churnscope.operators import activity
+import datetime as dt
+
+import pytest
+
+from churnscope import schemas
+from churnscope.operators import activity, movements
+
+
+def _rows(spark):
+    at = lambda year, month: dt.datetime(year, month, 5, tzinfo=dt.timezone.utc)
+    rows = [(1, 1, 1, "active", at(2020, 1), None, at(2020, 1)), (2, 1, 1, "cancelled", at(2025, 11), at(2026, 3), at(2026, 3))]
+    return spark.createDataFrame(rows, schemas.SUBSCRIPTIONS).selectExpr("*", "false as is_plan_change_end", "'annual' as billing_cycle", "cast(9.99 as decimal(10,2)) as price_usd")
+
+
+@pytest.mark.parametrize("report", [movements.mrr_movements])
+def test_rows_are_not_multiplied_by_months_before_they_are_added_up(spark, report):
+    plan = report(_rows(spark))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Aggregate [account_id") :]
+    assert "sequence(" not in below
 
 
 def test_distinct_months_equal_brute_force(spark):
