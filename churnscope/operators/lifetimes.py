@@ -49,28 +49,28 @@ def seat_contraction(clean: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int = 12,
     end. Seats at the month starts are counted directly. Between them, starts and ends within the
     window are swept in order of time, with the running sum carried between slices of a large
     account; its highest value of a month, added to the seats at the window's start, is the peak.
+    All months of an account are columns of one row until the end.
     """
     win = mo.window(as_of, months)
     starts = mo.MonthWindow(win.as_of.replace(day=1) + dt.timedelta(days=32), win.months + 1)
     rows = clean.where((F.col("status") != F.lit("paused")) & (F.col("ended_at").isNull() | (F.col("ended_at") > F.col("started_at"))))
     first, last, live = live_month_range(starts)
-    held = rows.where(starts.may_be_live()).where(live).select("account_id", F.explode(F.sequence(first, last)).alias("month")).groupBy("account_id", "month").agg(F.count("*").alias("seats"))
+    held = rows.where(starts.may_be_live()).where(live).select("account_id", first.alias("first"), last.alias("last"))
 
     change = lambda at, by: F.struct(F.col(at).alias("at"), F.lit(by).alias("by"))
     moves = rows.select("account_id", F.inline(F.array(change("started_at", 1), change("ended_at", -1)))).where(win.contains(F.col("at"))).groupBy("account_id", "at").agg(F.sum("by").alias("by"))
     sliced = add_carried(add_slices(moves, "account_id", "at", target_rows), "account_id", "earlier", F.col("by"), F.sum)
     gained = F.sum("by").over(Window.partitionBy("account_id", SLICE).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)) + F.coalesce("earlier", F.lit(0))
-    highest = sliced.select("account_id", mo.month_index(F.col("at")).alias("month"), gained.alias("gained")).groupBy("account_id", "month").agg(F.max("gained").alias("gained"))
+    swept = sliced.select("account_id", mo.month_index(F.col("at")).alias("month"), gained.alias("gained"))
 
-    none = F.lit(None).cast("long")
-    sides = held.select("account_id", F.inline(F.array(F.struct("month", F.col("seats").alias("opening"), none.alias("closing")), F.struct((F.col("month") - 1).alias("month"), none.alias("opening"), F.col("seats").alias("closing")))))
-    joined = sides.withColumn("gained", none).unionByName(highest.select("account_id", "month", none.alias("opening"), none.alias("closing"), "gained")).where(F.col("month").between(win.first, win.last))
-    at_window_start = held.where(F.col("month") == win.first).select("account_id", F.col("seats").alias("base"))
-    totals = joined.groupBy("account_id", "month").agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("opening", "closing")], F.max("gained").alias("gained"))
+    seats = [F.count_if(F.lit(m).between(F.col("first"), F.col("last"))).alias(f"at_{m}") for m in range(starts.first, starts.last + 1)]
+    highest = [F.max(F.when(F.col("month") == m, F.col("gained"))).alias(f"gained_{m}") for m in range(win.first, win.last + 1)]
+    totals = held.unionByName(swept, allowMissingColumns=True).groupBy("account_id").agg(*seats, *highest)
+    by_month = F.array(*[F.struct(F.lit(m).alias("month"), F.col(f"at_{m}").alias("opening"), F.col(f"at_{m + 1}").alias("closing"), F.col(f"gained_{m}").alias("gained")) for m in range(win.first, win.last + 1)])
     opening, closing = F.col("opening"), F.col("closing")
     return (
-        totals.join(at_window_start, "account_id", "left")
-        .withColumn("peak_seats", F.greatest(opening, F.coalesce("base", F.lit(0)) + F.col("gained")))
+        totals.select("account_id", F.col(f"at_{win.first}").alias("base"), F.inline(by_month))
+        .withColumn("peak_seats", F.greatest(opening, F.col("base") + F.col("gained")))
         .where("peak_seats > 0")
         .select(
             mo.month_start(F.col("month")).alias("month_start"),
