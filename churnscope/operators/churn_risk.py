@@ -22,23 +22,38 @@ def account_months(clean: DataFrame, as_of=mo.DEFAULT_AS_OF, months: int = 13) -
     ``clean`` must hold exact copies once and have ``billing_cycle``, NULL for an unknown plan.
     Only starts before the month, the current ``paused`` status and ends in or after the month
     (which make a row active) are used. ``churned`` is NULL in the last month, whose events
-    aren't looked at.
+    aren't looked at. All months of an account are columns of one row until the end.
     """
     win = mo.window(as_of, months)
     first, last, live = live_month_range(win)
     begun = mo.month_index(F.col("started_at")).alias("begun")
-    seats = clean.where(win.may_be_live()).where(live).select("account_id", "billing_cycle", begun, F.explode(F.sequence(first, last)).alias("month"))
-    age, annual = F.col("month") - F.col("begun"), F.col("billing_cycle") == "annual"
-    known = seats.groupBy("month", "account_id").agg(
-        _band(F.min(age)).alias("newest"),
-        _band(F.max(age)).alias("oldest"),
-        F.count("*").alias("seats"),
-        F.count_if(annual).alias("annual_seats"),
-        F.count_if(annual & (age % 12 == 0)).alias("renewing_seats"),
+    seats = clean.where(win.may_be_live()).where(live).select("account_id", (F.col("billing_cycle") == "annual").alias("annual"), begun, first.alias("first"), last.alias("last"))
+    churned = clean.where(is_true_churn() & win.contains(F.col("ended_at"))).select("account_id", mo.month_index(F.col("ended_at")).alias("lost"))
+
+    def traits(m: int) -> dict[str, Column]:
+        held = F.lit(m).between(F.col("first"), F.col("last"))
+        return {
+            "latest": F.max(F.when(held, F.col("begun"))),
+            "earliest": F.min(F.when(held, F.col("begun"))),
+            "seats": F.count_if(held),
+            "annual_seats": F.count_if(held & F.col("annual")),
+            "renewing_seats": F.count_if(held & F.col("annual") & ((m - F.col("begun")) % 12 == 0)),
+            "lost": F.count_if(F.col("lost") == m),
+        }
+
+    months_of_window = range(win.first, win.last + 1)
+    wide = seats.unionByName(churned, allowMissingColumns=True).groupBy("account_id").agg(*[value.alias(f"{name}_{m}") for m in months_of_window for name, value in traits(m).items()])
+    by_month = F.array(*[F.struct(F.lit(m).alias("month"), *[F.col(f"{name}_{m}").alias(name) for name in traits(m)]) for m in months_of_window])
+    return wide.select("account_id", F.inline(by_month)).where("seats > 0").select(
+        "month",
+        "account_id",
+        _band(F.col("month") - F.col("latest")).alias("newest"),
+        _band(F.col("month") - F.col("earliest")).alias("oldest"),
+        "seats",
+        "annual_seats",
+        "renewing_seats",
+        F.when(F.col("month") < win.last, (F.col("lost") > 0).cast("double")).alias("churned"),
     )
-    churned = clean.where(is_true_churn() & win.contains(F.col("ended_at"))).select(mo.month_index(F.col("ended_at")).alias("month"), "account_id").where(F.col("month") < win.last)
-    labelled = known.join(churned.distinct().withColumn("churned", F.lit(1.0)), ["month", "account_id"], "left")
-    return labelled.withColumn("churned", F.when(F.col("month") < win.last, F.coalesce("churned", F.lit(0.0))))
 
 
 def _band(age: Column) -> Column:

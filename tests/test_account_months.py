@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from churnscope import schemas
-from churnscope.operators import activity, lifetimes, movements
+from churnscope.operators import activity, churn_risk, lifetimes, movements
 
 
 def _rows(spark):
@@ -14,7 +14,7 @@ def _rows(spark):
     return spark.createDataFrame(rows, schemas.SUBSCRIPTIONS).selectExpr("*", "false as is_plan_change_end", "'annual' as billing_cycle", "cast(9.99 as decimal(10,2)) as price_usd")
 
 
-@pytest.mark.parametrize("report", [movements.mrr_movements, lifetimes.seat_contraction])
+@pytest.mark.parametrize("report", [movements.mrr_movements, lifetimes.seat_contraction, churn_risk.account_months])
 def test_rows_are_not_multiplied_by_months_before_they_are_added_up(spark, report):
     plan = report(_rows(spark))._jdf.queryExecution().optimizedPlan().toString()
     below = plan[plan.index("Aggregate [account_id") :]
