@@ -26,7 +26,7 @@ NOT_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE, SMOOTHING = 1_000_000_000, 5
 
 #: Bytes of text whose terms are counted at once, and cells of a shard's matrix.
-SLICE, CELLS = 16_000_000, 1_000_000
+SLICE, CELLS = 16_000_000, 200_000
 
 _COUNTED = "lang string, source string, term string, n long, docs long"
 _PARTIAL = "lang string, source string, part string, item string, value long"
@@ -53,16 +53,16 @@ def source_divergence(documents: DataFrame, min_documents: int = 30, top: int =
     counts = partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).checkpoint()
 
     terms = counts.where("term <> ''").groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents).select("lang", "term")
-    kept = counts.select("lang", "source", "term", "n").join(terms, ["lang", "term"])
-    sums = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = counts.where("term = ''").select("lang", "source").join(sums, ["lang", "source"], "left").fillna(0, ["total"])
-    sizes = sources.groupBy("lang").agg(F.count("*").alias("sources")).join(terms.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left").fillna(0, ["terms"])
+    named = counts.where("term = ''").select("lang", "source")
+    members = named.select("lang", F.lit(1).alias("sources"), F.lit(0).alias("terms")).unionAll(terms.select("lang", F.lit(0), F.lit(1)))
+    sizes = members.groupBy("lang").agg(F.sum("sources").alias("sources"), F.sum("terms").alias("terms"))
     sizes = sizes.withColumn("shards", F.greatest(F.lit(1), F.ceil(F.col("sources") * F.col("terms") / CELLS)).cast("long"))
 
-    # Each row stands for a million cells, so few languages need several shards. Joined by language otherwise, most rows would meet in one task.
-    several = F.broadcast(sizes.where("shards > 1").select("lang", "shards"))
-    shard = F.pmod(F.xxhash64("term"), F.coalesce("shards", F.lit(1))).alias("shard")
-    rows = kept.join(several, "lang", "left").select("lang", shard, "source", "term", "n")
+    # Terms learn their shard before their counts join them, so no join by language alone touches the counts.
+    dealt = terms.join(F.broadcast(sizes.select("lang", "shards")), "lang").select("lang", "term", F.pmod(F.xxhash64("term"), "shards").alias("shard"))
+    rows = counts.select("lang", "source", "term", "n").join(dealt, ["lang", "term"]).select("lang", "shard", "source", "term", "n")
+    sums = rows.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    sources = named.join(sums, ["lang", "source"], "left").fillna(0, ["total"])
     totals = sources.join(sizes, "lang").select(F.col("lang").alias("of_lang"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("of_shard"), F.col("source").alias("of_source"), "total", "terms")
     partial = rows.groupBy("lang", "shard").cogroup(totals.groupBy("of_lang", "of_shard")).applyInArrow(_differences(top), _PARTIAL)
 

@@ -60,3 +60,10 @@ def test_no_documents_and_no_common_terms(spark):
 def test_shares_of_huge_counts_are_exact():
     counts, total, terms = [0, 7, 10**13 + 1, 3 * 10**14], 10**15 + 3, 12345
     assert sd.shares(np.array(counts), np.int64(total), terms).tolist() == [1 + 10**9 * (c + 5) // (total + 5 * terms) for c in counts]
+
+
+def test_counts_are_not_joined_by_language_alone(spark):
+    """A language has very many counts, which would all meet on one key."""
+    found = sd.source_divergence(spark.createDataFrame(_rows(), COLUMNS), min_documents=2, top=2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftOuter" in plan and not re.search(r"Join LeftOuter, \(lang#\d+ = lang#\d+\)", plan)
