@@ -19,6 +19,7 @@ normalisation rules.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -132,6 +133,22 @@ class _Neighbours(Remembered):
                 following, b = on_right[0] + 0.5, on_right[1]
 
 
+class _Starts(Remembered):
+    """Pieces that a text can start with, longest first, by its first four letters. Longer ones may not go on like the text."""
+
+    def __init__(self, merges: dict[str, tuple[float, str, str]]):
+        super().__init__()
+        self.merges = merges
+        self.longer: dict[str, list[str]] = {}
+        for piece in sorted(merges, key=len, reverse=True):
+            if len(piece) > 4:
+                self.longer.setdefault(piece[:4], []).append(piece)
+
+    def value_of(self, head: str) -> tuple[str, ...]:
+        own = [head[:n] for n in range(len(head), 1, -1) if head[:n] in self.merges]
+        return (*self.longer.get(head, ()), *own, head[0])
+
+
 class Lattice:
     """Pieces that can follow each other.
 
@@ -143,11 +160,7 @@ class Lattice:
         self.normal, self.single, self.merges = normal, single, merges
         self.longest = max(map(len, merges))
         self.together = _Neighbours(self.merges)
-        sizes: dict[str, set[int]] = {}
-        for piece in merges:
-            sizes.setdefault(piece[:3], {1}).add(len(piece))
-        #: Lengths of the pieces that start with three letters (two for a piece of two), longest first.
-        self.sizes = {head: tuple(sorted(own | (sizes.get(head[:2], own) if len(head) > 2 else own), reverse=True)) for head, own in sizes.items()}
+        self.starts = _Starts(self.merges)
 
     def fits(self, a: str, b: str) -> bool:
         """Whether two pieces stay as they are beside each other."""
@@ -177,14 +190,14 @@ class Lattice:
         Tries the longest piece first. One path at most leads to a place, so a place that
         led nowhere is not tried again.
         """
-        out, at, last, merges, fits, sizes = [], start, first, self.merges, self.fits, self.sizes
+        out, at, last, together, starts = [], start, first, self.together, self.starts
         most, dead = end, set()
         while at < end:
-            for n in sizes.get(text[at : at + 3]) or sizes.get(text[at : at + 2]) or (1,):
-                piece = text[at : at + n]
-                if at + n <= most and (n == 1 or piece in merges) and at + n not in dead and (not last or fits(last, piece)):
+            for piece in starts[text[at : at + 4]]:
+                to = at + len(piece)
+                if to <= most and text.startswith(piece, at) and to not in dead and (not last or together[last, piece]):
                     out.append(piece)
-                    at, last, most = at + n, piece, end
+                    at, last, most = to, piece, end
                     break
             else:
                 dead.add(at)
@@ -195,10 +208,12 @@ class Lattice:
 
     def packed(self, pieces: list[str]) -> bytes:
         """Piece ids as 32-bit integers; a character outside the vocabulary is spelled in bytes."""
-        ids: list[int] = []
-        for piece in pieces:
-            ids += [self.normal[piece]] if piece in self.normal else [self.single[b] for b in piece.encode()]
-        return np.array(ids, np.int32).tobytes()
+        normal = self.normal
+        try:
+            ids = [normal[piece] for piece in pieces]
+        except KeyError:
+            ids = [i for piece in pieces for i in ([normal[piece]] if piece in normal else [self.single[b] for b in piece.encode()])]
+        return array("i", ids).tobytes()
 
 
 class _Encoded(Remembered):

@@ -4,7 +4,7 @@ import random
 from rows import ODD_TEXTS, documents
 from sentencepiece import SentencePieceProcessor
 
-from churnscope.llm.piece_encoding import decode_pieces, encode_pieces, load_vocabulary
+from churnscope.llm.piece_encoding import Lattice, decode_pieces, encode_pieces, load_vocabulary
 
 
 def test_pieces_equal_the_library(spark):
@@ -19,3 +19,10 @@ def test_pieces_equal_the_library(spark):
         for doc_id, text in enumerate(texts):
             assert found[doc_id].pieces == (None if text is None else library.encode(text))
             assert found[doc_id].text == (None if text is None else text.replace("▁", " "))
+
+
+def test_few_pieces_are_tried_at_a_place(spark):
+    lattice = Lattice(*load_vocabulary(spark).value)
+    assert lattice.starts["▁int"][-4:] == ("▁int", "▁in", "▁i", "▁") and "▁international" in lattice.starts["▁int"]
+    # Letters that no longer piece starts with leave only their own beginnings.
+    assert lattice.starts["thxq"] == ("th", "t") and lattice.starts["日"] == ("日",)
