@@ -9,6 +9,7 @@ from churnscope.functions import months as mo
 from churnscope.functions import rates
 from churnscope.operators.activity import churn_events, listed_months, month_sets
 from churnscope.operators.ranking import SLICE, TARGET_ROWS_PER_SLICE, add_carried, add_slices
+from churnscope.plans.workspace import ensure_checkpoint_dir
 
 
 def cohort_retention(clean: DataFrame, as_of=mo.DEFAULT_AS_OF) -> DataFrame:
@@ -73,7 +74,8 @@ def comparable_name(name: Column) -> Column:
 def reopened_accounts(clean: DataFrame, accounts: DataFrame, lost: DataFrame, as_of=mo.DEFAULT_AS_OF, target_rows: int = TARGET_ROWS_PER_SLICE) -> DataFrame:
     """Lost accounts whose customer came back under another account of the same name.
 
-    ``lost`` has ``account_id`` and ``last_churned_at``, such as :func:`winback_list`. The successor
+    ``lost`` has ``account_id`` and ``last_churned_at``, such as :func:`winback_list`; the latest
+    churn of an account counts. The successor
     is the account that started first after the churn (of several, the smallest id).
 
     Starts and churns of a name go in one order of time, the latest first. The successor is then
@@ -82,13 +84,23 @@ def reopened_accounts(clean: DataFrame, accounts: DataFrame, lost: DataFrame, as
     after its last churn, if its data has an end before the start. It then asks a second time,
     for the first start after its own.
     """
-    names = accounts.select("account_id", comparable_name(F.col("company_name")).alias("name")).where("name <> ''").distinct()
-    first = clean.groupBy("account_id").agg(F.min("started_at").alias("at"))
-    starts = first.where(F.col("at") <= mo.instant_lit(as_of)).select("account_id", "at", F.struct("at", "account_id").alias("start"))
-    churned = lost.select("account_id", "last_churned_at")
-    own = churned.join(first, "account_id").where("at > last_churned_at").select("account_id", "at", F.col("account_id").alias("after_id"), "last_churned_at")
-    asked = churned.select("account_id", F.col("last_churned_at").alias("at"), F.lit(None).cast("long").alias("after_id"), "last_churned_at").unionByName(own)
-    events = starts.unionByName(asked, allowMissingColumns=True).join(names, "account_id").withColumn("before", F.timestamp_micros(-F.unix_micros("at")))
+    names = accounts.select("account_id", comparable_name(F.col("company_name")).alias("name")).where("name <> ''")
+
+    # Each account is one narrow row, written once, until the events of its name are put in order. By then the
+    # sorts that find lost accounts have given back their memory.
+    ensure_checkpoint_dir(clean.sparkSession)
+    churned = lost.select("account_id", "last_churned_at").checkpoint()
+    times = clean.select("account_id", F.col("started_at").alias("first_at")).unionByName(churned, allowMissingColumns=True)
+    dated = times.groupBy("account_id").agg(F.min("first_at").alias("first_at"), F.max("last_churned_at").alias("last_churned_at")).join(names, "account_id").checkpoint()
+
+    def event(happens: Column, at: str, start: Column, after_id: Column, last_churned_at: Column) -> Column:
+        return F.when(happens, F.struct(F.col(at).alias("at"), start.alias("start"), after_id.alias("after_id"), last_churned_at.alias("last_churned_at")))
+
+    none, churn, own_id = F.lit(None), F.col("last_churned_at"), F.col("account_id")
+    started = event(F.col("first_at") <= mo.instant_lit(as_of), "first_at", F.struct(F.col("first_at").alias("at"), "account_id"), none.cast("long"), none.cast("timestamp"))
+    asked = event(churn.isNotNull(), "last_churned_at", none, none.cast("long"), churn)
+    asked_again = event(F.col("first_at") > churn, "first_at", none, own_id, churn)
+    events = dated.select("account_id", "name", F.inline(F.array_compact(F.array(started, asked, asked_again)))).withColumn("before", F.timestamp_micros(-F.unix_micros("at")))
 
     # Starts at the very time of a churn aren't after it, so they follow it here. Who asks again comes right before its own start.
     latest_first = Window.partitionBy("name", SLICE).orderBy("before", F.coalesce("after_id", F.when(F.col("start").isNotNull(), F.col("account_id"))).desc_nulls_first(), F.col("start").isNotNull())

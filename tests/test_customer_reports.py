@@ -35,6 +35,22 @@ def test_successors_of_a_common_name(spark, target_rows):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_lost_accounts_are_found_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    # Invented: one lost account, and one of the same name that starts the day after.
+    clean = spark.createDataFrame([(1, START - DAY), (2, START + DAY)], "account_id bigint, started_at timestamp")
+    accounts = spark.createDataFrame([(1, "Acme"), (2, "acme")], "account_id bigint, company_name string")
+    lost = spark.createDataFrame([(1, START)], "account_id bigint, last_churned_at timestamp")
+    found = customers.reopened_accounts(clean, accounts, lost.mapInArrow(counted, lost.schema), START + DAY * 35).collect()
+    assert [tuple(r) for r in found] == [(1, START, 2, START + DAY)] and seen.value == 1
+
+
 def _patterns(path):
     return {tuple(path[i] for i in chosen) for n in range(2, len(path) + 1) for chosen in combinations(range(len(path)), n)}
 
