@@ -16,6 +16,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.plans.workspace import ensure_checkpoint_dir
+
+#: Bits of a filter of keys, which so takes 8 MB at most.
+FILTER_BITS = 1 << 26
+
 #: Rows labelled for training; the rest are held out to measure a classifier.
 FOLDS = 5
 
@@ -47,6 +52,38 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
     return docs.join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
+def having(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose integer ``key`` is in ``keys``; few others are shuffled."""
+    keys = _written(keys, key)
+    return _marked(rows, keys, key).where("maybe_known").drop("maybe_known").join(keys, key, "left_semi")
+
+
+def lacking(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose integer ``key`` is null or not in ``keys``; few others than those in ``keys`` are shuffled."""
+    keys = _written(keys, key)
+    marked = _marked(rows, keys, key)
+    return marked.where("not maybe_known").union(marked.where("maybe_known").join(keys, key, "left_anti").select(marked.columns)).drop("maybe_known")
+
+
+def _written(keys: DataFrame, key: str) -> DataFrame:
+    ensure_checkpoint_dir(keys.sparkSession)
+    return keys.select(F.col(key).cast("long").alias(key)).checkpoint()
+
+
+def _marked(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``maybe_known``, which is false only where ``key`` is not in ``keys``.
+
+    Each key sets the bit of its hash in a bitmap. Its size is bounded, so it can be broadcast
+    however many keys there are; with more keys, more rows are marked for nothing.
+    """
+    place = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(FILTER_BITS))
+    page, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    pages = keys.groupBy(page.alias("filter_page")).agg(F.bitmap_construct_agg(bit).alias("filter_bits"))
+    byte = F.conv(F.hex(F.substring("filter_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return rows.join(F.broadcast(pages), page == F.col("filter_page"), "left").withColumn("maybe_known", known).drop("filter_page", "filter_bits")
+
+
 def utf8(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
     """The texts of an Arrow string column as UTF-8 bytes; null becomes empty."""
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm import benchmark_leaks, near_duplicates, piece_encoding, quality_rules, secret_scan
-from churnscope.llm.text import read_table
+from churnscope.llm.text import lacking, read_table
 from churnscope.plans.workspace import fresh_dir
 
 
@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: five-word shingles, similarity 0.8 or more."""
     others = near_duplicates.near_duplicate_groups(docs, shingle=5, percent=80).where("not kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return lacking(docs, others, "doc_id")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 from hashlib import sha256
@@ -6,7 +7,7 @@ import numpy as np
 import pytest
 from rows import ODD_TEXTS, documents, words
 
-from churnscope.llm import near_duplicates
+from churnscope.llm import near_duplicates, text
 from churnscope.llm.components import smallest_reachable
 from churnscope.llm.near_duplicates import near_duplicate_groups, super_minhash
 from churnscope.llm.repeated_passages import remove_repeated_passages
@@ -58,6 +59,33 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {k: (len(s), root[k], root[k] == k) for k, s in enumerate(sets)}
 
 
+def _shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {f for f in disk.getAllFiles().mkString("\n").split("\n") if f.endswith(".data")}
+
+
+def test_texts_without_a_near_copy_are_not_shuffled(spark, scratch_dir):
+    rng = random.Random(4)
+    texts = ["".join(chr(rng.randint(97, 122)) if rng.random() < 0.8 else " " for _ in range(12_000)) for _ in range(300)]
+    documents(spark, [*texts, texts[0] + " more"]).write.parquet(os.path.join(scratch_dir, "documents"))
+    docs = spark.read.parquet(os.path.join(scratch_dir, "documents"))
+    before = _shuffle_files(spark)
+    assert near_duplicate_groups(docs).where("not kept").count() == 1
+    shuffled = sum(os.path.getsize(f) for f in _shuffle_files(spark) - before)
+    assert 0 < shuffled < sum(map(len, texts)) / 4
+
+
+@pytest.mark.parametrize("bits", [text.FILTER_BITS, 64])
+def test_rows_having_and_lacking_keys(spark, monkeypatch, bits):
+    monkeypatch.setattr(text, "FILTER_BITS", bits)
+    ids = [None, None, -5, 2**62, *range(200), *range(20)]
+    rows = spark.createDataFrame([(k, str(i)) for i, k in enumerate(ids)], "doc_id long, text string")
+    keys = spark.createDataFrame([(k,) for k in [None, -5, 2**62, 7, 7, 150, 999]], "doc_id long")
+    known = {str(i) for i, k in enumerate(ids) if k in (-5, 2**62, 7, 150)}
+    assert sorted(r.text for r in text.having(rows, keys, "doc_id").collect()) == sorted(known)
+    assert sorted(r.text for r in text.lacking(rows, keys, "doc_id").collect()) == sorted({str(i) for i in range(len(ids))} - known)
+
+
 def test_shared_elements_of_sets():
     rng = random.Random(7)
     sets = [{rng.randrange(9000) for _ in range(rng.choice([1, 50, 8000]))} for _ in range(12)]
