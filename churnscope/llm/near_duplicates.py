@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.components import smallest_reachable
-from churnscope.llm.text import WordHashes, having, map_texts, mixed, salted, utf8, window_hashes
+from churnscope.llm.text import WordHashes, map_texts, maybe_having, mixed, salted, utf8, window_hashes
 from churnscope.plans.workspace import ensure_checkpoint_dir
 
 #: 40 bands of 6 slots miss a pair of similarity 0.8 once in 190,000 times.
@@ -59,7 +59,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     distinct = copies.join(sketches.select("doc_id", "n_shingles", "bands"), F.col("copy_of") == F.col("doc_id"))
     members = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = _different_buckets(having(members, shared, "bucket").checkpoint()).checkpoint()
+    members = _different_buckets(maybe_having(members, shared, "bucket").checkpoint()).checkpoint()
     roots = _linked(members, docs, shingle, percent)
     classes = copies.join(roots, F.col("copy_of") == F.col("node"), "left").select("set_key", F.coalesce("root", "copy_of").alias("component"))
     own = F.coalesce("component", "doc_id").alias("component_id")
@@ -67,12 +67,12 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
 
 
 def _different_buckets(members: DataFrame) -> DataFrame:
-    """``members`` of one bucket out of all that hold the same documents: the others add no pair.
+    """``members`` of buckets with several documents, and of one bucket out of all that hold the same: others add no pair.
 
     Two hashes of its documents' ids stand for a bucket's content.
     """
     ids = [F.bit_xor(F.xxhash64("doc_id", F.lit(k))).alias(f"ids_{k}") for k in (1, 2)]
-    contents = members.groupBy("bucket").agg(F.count("*").alias("n"), *ids)
+    contents = members.groupBy("bucket").agg(F.count("*").alias("n"), *ids).where("n > 1")
     return members.join(contents.groupBy("n", "ids_1", "ids_2").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket", "left_semi")
 
 
@@ -129,7 +129,7 @@ def _links_between_blocks(entries: DataFrame, docs: DataFrame, shingle: int, per
     meetings = first.where("not joined_a").join(second, "bucket").where((F.abs(F.col("level_a") - F.col("level_b")) <= 1) & once)
 
     dealt = placed.join(loads, place).select(*place, F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), "doc_id", "root")
-    texts = having(docs, dealt.select("doc_id").distinct(), "doc_id")
+    texts = maybe_having(docs, dealt.select("doc_id"), "doc_id")
     sets = map_texts(texts, _sets(shingle), "doc_id long, hashes binary")
     blocks = dealt.join(sets, "doc_id").groupBy(*place, "part").agg(F.collect_list(F.struct("doc_id", "root", "hashes")).alias("docs"))
     for side in "ab":
@@ -195,8 +195,8 @@ def shared_elements(these: list[np.ndarray], those: list[np.ndarray]) -> np.ndar
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, overlap: Callable) -> DataFrame:
     """Those of the pairs whose full sets overlap enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = having(docs, needed, "doc_id")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    texts = maybe_having(docs, needed, "doc_id")
     with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return map_texts(both.select("a", "b", "text_a", "text_b"), overlap, "a long, b long")

@@ -52,24 +52,19 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
     return docs.join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
-def having(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """``rows`` whose integer ``key`` is in ``keys``; few others are shuffled."""
-    keys = _written(keys, key)
-    return _marked(rows, keys, key).where("maybe_known").drop("maybe_known").join(keys, key, "left_semi")
+def maybe_having(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose integer ``key`` is in ``keys``, and few others; none is shuffled."""
+    return _marked(rows, keys, key).where("maybe_known").drop("maybe_known")
 
 
 def lacking(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """``rows`` whose integer ``key`` is null or not in ``keys``; few others than those in ``keys`` are shuffled."""
-    keys = _written(keys, key)
+    ensure_checkpoint_dir(keys.sparkSession)
+    keys = keys.select(F.col(key).cast("long").alias(key)).checkpoint()
     marked = _marked(rows, keys, key)
     return marked.where("not maybe_known").union(marked.where("maybe_known").join(keys, key, "left_anti").select(marked.columns)).drop("maybe_known")
 
 
-def _written(keys: DataFrame, key: str) -> DataFrame:
-    ensure_checkpoint_dir(keys.sparkSession)
-    return keys.select(F.col(key).cast("long").alias(key)).checkpoint()
-
-
 def _marked(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """``rows`` with ``maybe_known``, which is false only where ``key`` is not in ``keys``.
 
